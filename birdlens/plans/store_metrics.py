@@ -199,3 +199,132 @@ def dashboard(spark: SparkSession, base: str, keyword: str | None = "orbitfest")
             for c, t in PANEL_COLUMNS[1:]])
         out = df if out is None else out.unionByName(df)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+
+CURRENT_STORE_SQL = """
+WITH latest AS (
+  SELECT _id, fullText, sentiment FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY batch_id DESC) AS rn
+    FROM sentiment_patches) WHERE rn = 1
+)
+SELECT coalesce(s._id, p._id) AS _id,
+       CASE WHEN p._id IS NOT NULL THEN p.fullText ELSE s.fullText END AS fullText,
+       s.createdAtUTC, s.hashTags, s.latitude, s.longitude, s.country, s.countryCode,
+       s.placeType, s.placeName, s.retweetCount,
+       CASE WHEN p._id IS NOT NULL THEN p.sentiment ELSE s.sentiment END AS sentiment
+FROM tweet_store s FULL OUTER JOIN latest p ON s._id = p._id
+"""
+
+
+def _text_where(keyword: str) -> str:
+    return f"coalesce(regexp_matches(fullText, '{keyword}', 'i'), false)"
+
+
+def _tags_where(keyword: str) -> str:
+    return (f"coalesce(len(list_filter(hashTags, lambda x: "
+            f"regexp_matches(x, '^{keyword}$', 'i'))) > 0, false)")
+
+
+def _bucket(unit: str) -> str:
+    ts = "timezone('UTC', createdAtUTC)"
+    if unit == "week":
+        return f"date_trunc('week', {ts} + INTERVAL 1 DAY) - INTERVAL 1 DAY"
+    return f"date_trunc('{unit}', {ts})"
+
+
+def _trend_sql(where: str, unit: str) -> str:
+    return (f"SELECT {_bucket(unit)} AS time, count(*) AS count FROM ({CURRENT_STORE_SQL}) c "
+            f"WHERE {where} GROUP BY 1 ORDER BY 1 NULLS FIRST")
+
+
+def _country_sql(where: str) -> str:
+    return (f"SELECT country, count(*) AS count FROM ({CURRENT_STORE_SQL}) c "
+            f"WHERE {where} AND country IS DISTINCT FROM '' GROUP BY 1")
+
+
+_LABELS = ("count_if(sentiment = -1) AS negative, count_if(sentiment = 0) AS neutral, "
+           "count_if(sentiment = 1) AS positive")
+
+TEXT_SENTIMENT_SQL = f"SELECT _id, sentiment FROM ({CURRENT_STORE_SQL}) c WHERE {_text_where('love')}"
+MAP_POINTS_SQL = (f"SELECT _id, latitude, longitude FROM ({CURRENT_STORE_SQL}) c "
+                  "WHERE latitude IS DISTINCT FROM 0")
+MAP_POINTS_KEEP_EQUATOR_SQL = (
+    f"SELECT _id, latitude, longitude FROM ({CURRENT_STORE_SQL}) c WHERE {_text_where('spark')} "
+    "AND NOT (latitude IS NOT DISTINCT FROM 0 AND longitude IS NOT DISTINCT FROM 0)")
+TEXT_TREND_SQL = _trend_sql(_text_where("orbitfest"), "hour")
+TEXT_TREND_DAY_SQL = _trend_sql(_text_where("love|hate"), "day")
+TEXT_TREND_WEEK_SQL = _trend_sql(_text_where("delay"), "week")
+TEXT_TREND_MINUTE_SQL = _trend_sql(_text_where("orbitfest"), "minute")
+TEXT_TREND_MONTH_SQL = _trend_sql("true", "month")
+TAG_TREND_SQL = _trend_sql(_tags_where("orbitfest"), "hour")
+TAG_TREND_DAY_SQL = _trend_sql(_tags_where("spark|data"), "day")
+TEXT_BY_COUNTRY_SQL = _country_sql(_text_where("spark"))
+TAG_BY_COUNTRY_SQL = _country_sql(_tags_where("OrbitFest"))
+GAUGE_SQL = (f"SELECT CAST(count_if(sentiment = -1) AS BIGINT) AS negative, "
+             f"CAST(count_if(sentiment = 0) AS BIGINT) AS neutral, "
+             f"CAST(count_if(sentiment = 1) AS BIGINT) AS positive "
+             f"FROM ({CURRENT_STORE_SQL}) c WHERE {_text_where('love|hate')}")
+TEXT_SEARCH_SQL = f"SELECT * FROM ({CURRENT_STORE_SQL}) c WHERE {_text_where('terrible|awful')}"
+TAG_SEARCH_SQL = f"SELECT * FROM ({CURRENT_STORE_SQL}) c WHERE {_tags_where('café')}"
+UNSCORED_BACKLOG_SQL = f"SELECT _id, fullText FROM ({CURRENT_STORE_SQL}) c WHERE sentiment IS NULL"
+DAILY_SENTIMENT_SQL = (f"SELECT {_bucket('day')} AS time, {_LABELS} FROM ({CURRENT_STORE_SQL}) c "
+                       f"WHERE {_text_where('orbitfest')} AND sentiment IS NOT NULL "
+                       "GROUP BY 1 ORDER BY 1 NULLS FIRST")
+COUNTRY_SENTIMENT_SQL = (f"SELECT country, {_LABELS} FROM ({CURRENT_STORE_SQL}) c "
+                         "WHERE sentiment IS NOT NULL AND country IS DISTINCT FROM '' GROUP BY 1")
+
+
+def _dashboard_sql(keyword: str) -> str:
+    t, g = _text_where(keyword), _tags_where(keyword)
+    cols = "_id, latitude, longitude, time, country, count, negative, neutral, positive"
+    null = {"_id": "CAST(NULL AS VARCHAR)", "latitude": "CAST(NULL AS DOUBLE)",
+            "longitude": "CAST(NULL AS DOUBLE)", "time": "CAST(NULL AS TIMESTAMP)",
+            "country": "CAST(NULL AS VARCHAR)", "count": "CAST(NULL AS BIGINT)",
+            "negative": "CAST(NULL AS BIGINT)", "neutral": "CAST(NULL AS BIGINT)",
+            "positive": "CAST(NULL AS BIGINT)"}
+
+    def panel(name: str, body: str, have: list[str]) -> str:
+        sel = ", ".join(c if c in have else f"{null[c]} AS {c}" for c in cols.split(", "))
+        return f"SELECT '{name}' AS panel, {sel} FROM ({body}) x"
+
+    cur = f"({CURRENT_STORE_SQL}) c"
+    parts = [
+        panel("locations", f"SELECT _id, latitude, longitude FROM {cur} WHERE {t} "
+                           "AND latitude IS DISTINCT FROM 0", ["_id", "latitude", "longitude"]),
+        panel("tweets_hour", _trend_sql(t, "hour"), ["time", "count"]),
+        panel("tweets_day", _trend_sql(t, "day"), ["time", "count"]),
+        panel("hashtags_hour", _trend_sql(g, "hour"), ["time", "count"]),
+        panel("hashtags_day", _trend_sql(g, "day"), ["time", "count"]),
+        panel("gauge", f"SELECT {_LABELS} FROM {cur} WHERE {t}", ["negative", "neutral", "positive"]),
+        panel("tweets_country", _country_sql(t), ["country", "count"]),
+        panel("hashtags_country", _country_sql(g), ["country", "count"]),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DASHBOARD_SQL = _dashboard_sql("orbitfest")
+
+SQL = {
+    "merge_patches": CURRENT_STORE_SQL,
+    "metric_sentiment": TEXT_SENTIMENT_SQL,
+    "metric_locations": MAP_POINTS_SQL,
+    "metric_locations_keep_equator": MAP_POINTS_KEEP_EQUATOR_SQL,
+    "metric_tweets_trend": TEXT_TREND_SQL,
+    "metric_tweets_trend_day": TEXT_TREND_DAY_SQL,
+    "metric_tweets_trend_week": TEXT_TREND_WEEK_SQL,
+    "metric_tweets_trend_minute": TEXT_TREND_MINUTE_SQL,
+    "metric_tweets_trend_month": TEXT_TREND_MONTH_SQL,
+    "metric_hashtags_trend": TAG_TREND_SQL,
+    "metric_hashtags_trend_day": TAG_TREND_DAY_SQL,
+    "metric_tweets_by_country": TEXT_BY_COUNTRY_SQL,
+    "metric_hashtags_by_country": TAG_BY_COUNTRY_SQL,
+    "metric_sentiment_gauge": GAUGE_SQL,
+    "keyword_search": TEXT_SEARCH_SQL,
+    "hashtag_search": TAG_SEARCH_SQL,
+    "unscored_backlog": UNSCORED_BACKLOG_SQL,
+    "sentiment_trend": DAILY_SENTIMENT_SQL,
+    "sentiment_by_country": COUNTRY_SENTIMENT_SQL,
+    "dashboard_panels": DASHBOARD_SQL,
+}
