@@ -159,7 +159,7 @@ def tweet_columns(v: Column, entities: bool = False) -> list[Column]:
         place("country_code").alias("countryCode"),
         place("place_type").alias("placeType"),
         place("name").alias("placeName"),
-        F.try_variant_get(v, "$.retweet_count", "double").cast("int").alias("retweetCount"),
+        F.try_variant_get(v, "$.retweet_count", "double").try_cast("int").alias("retweetCount"),
     ]
     if entities:
         cols += [
