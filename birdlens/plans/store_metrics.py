@@ -160,6 +160,15 @@ def country_sentiment(spark: SparkSession, base: str, keyword: str | None = "")
     return M.sentiment_counts_by(filter_has_country(hits), "country")
 
 
+def export_country_json(spark: SparkSession, base: str, keyword: str | None = "spark") -> DataFrame:
+    """The by-country metric written as a JSON-lines folder and read back, one object per row."""
+    from birdlens.session import new_work_dir
+    from birdlens.sources.export import export_json, read_json_lines
+    path = f"{new_work_dir(spark, 'export-json')}/tweetsbycountry"
+    export_json(text_by_country(spark, base, keyword), path)
+    return read_json_lines(spark, path)
+
+
 PANEL_COLUMNS = [("panel", "string"), ("_id", "string"), ("latitude", "double"),
                  ("longitude", "double"), ("time", "timestamp"), ("country", "string"),
                  ("count", "bigint"), ("negative", "bigint"), ("neutral", "bigint"),
