@@ -24,7 +24,7 @@ def read_lines(spark: SparkSession, folder: str, stream: bool = False,
     fit in a task's memory; the files themselves are spread over tasks.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = reader.option("recursiveFileLookup", "true")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _split_files(reader.text(folder))
+    return _split_files(reader.text(folder, wholetext=True))
