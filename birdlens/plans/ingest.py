@@ -166,3 +166,147 @@ def probe_seen(spark: SparkSession, base: str) -> DataFrame:
     """Each topic tweet flagged when its id may already be stored."""
     tweets = topic_tweets(spark, base).select("_id")
     return B.bloom_probe(tweets, seen_filter(spark, base))
+
+
+# Reference SQL (DuckDB dialect): the same validity rules and fields, written
+# independently of the Spark parser with DuckDB's JSON functions.
+
+_NUMERIC = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+
+
+def _checked(source: str) -> str:
+    """``source`` must give columns ``s`` (text or NULL if not UTF-8) plus ids; adds ``reason``."""
+    return f"""
+SELECT *,
+  CASE
+    WHEN s IS NULL THEN 'not_utf8'
+    WHEN NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'not_json'
+    WHEN json_type(s, '$.id_str') IS DISTINCT FROM 'VARCHAR' THEN 'id_str'
+    WHEN json_type(s, '$.text') IS DISTINCT FROM 'VARCHAR' THEN 'text'
+    WHEN json_type(s, '$.retweet_count') NOT IN {_NUMERIC}
+      OR json_type(s, '$.retweet_count') IS NULL
+      OR NOT (trunc(CAST(json_extract(s, '$.retweet_count') AS DOUBLE)) BETWEEN -2147483648 AND 2147483647)
+      THEN 'retweet_count'
+    WHEN json_type(s, '$.place') IS NULL THEN 'place'
+    WHEN json_type(s, '$.place') <> 'NULL' AND json_type(s, '$.place.country') IS NULL THEN 'place_country'
+    WHEN json_type(s, '$.geo') IS NULL THEN 'geo'
+    WHEN json_type(s, '$.geo') <> 'NULL' AND NOT (
+           coalesce(json_type(s, '$.geo.coordinates[0]') IN {_NUMERIC}, false)
+       AND coalesce(json_type(s, '$.geo.coordinates[1]') IN {_NUMERIC}, false)) THEN 'geo_coordinates'
+    WHEN json_type(s, '$.created_at') IS DISTINCT FROM 'VARCHAR'
+      OR NOT regexp_full_match(json_extract_string(s, '$.created_at'),
+           '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{{3}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}')
+      OR try_strptime(json_extract_string(s, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') IS NULL
+      OR strftime(try_strptime(substr(json_extract_string(s, '$.created_at'), 5, 6) || ' '
+                               || substr(json_extract_string(s, '$.created_at'), 27, 4), '%b %d %Y'), '%a')
+         IS DISTINCT FROM substr(json_extract_string(s, '$.created_at'), 1, 3)
+      THEN 'created_at'
+    WHEN NOT (coalesce(json_type(s, '$.entities.hashtags') = 'ARRAY', false)
+          AND coalesce(json_type(s, '$.entities.user_mentions') = 'ARRAY', false)
+          AND coalesce(json_type(s, '$.entities.symbols') = 'ARRAY', false)
+          AND coalesce(json_type(s, '$.entities.urls') = 'ARRAY', false)) THEN 'entities'
+  END AS reason
+FROM ({source}) src
+"""
+
+
+FIELDS_SQL = """
+  json_extract_string(s, '$.id_str') AS _id,
+  json_extract_string(s, '$.text') AS fullText,
+  timezone('UTC', strptime(json_extract_string(s, '$.created_at'), '%a %b %d %H:%M:%S %z %Y')) AS createdAtUTC,
+  json_extract_string(s, '$.entities.hashtags[*].text') AS hashTags,
+  CASE WHEN json_type(s, '$.geo') = 'NULL' THEN 0.0
+       ELSE CAST(json_extract(s, '$.geo.coordinates[0]') AS DOUBLE) END AS latitude,
+  CASE WHEN json_type(s, '$.geo') = 'NULL' THEN 0.0
+       ELSE CAST(json_extract(s, '$.geo.coordinates[1]') AS DOUBLE) END AS longitude,
+  coalesce(json_extract_string(s, '$.place.country'), '') AS country,
+  coalesce(json_extract_string(s, '$.place.country_code'), '') AS countryCode,
+  coalesce(json_extract_string(s, '$.place.place_type'), '') AS placeType,
+  coalesce(json_extract_string(s, '$.place.name'), '') AS placeName,
+  CAST(trunc(CAST(json_extract(s, '$.retweet_count') AS DOUBLE)) AS INTEGER) AS retweetCount,
+  CAST(NULL AS INTEGER) AS sentiment
+"""
+
+_RECORDS = ('SELECT "partition", "offset", "timestamp", try(decode(key)) AS key_text, '
+            'try(decode(value)) AS s FROM tweet_records')
+_LINES = "SELECT path, line_no, value AS s FROM tweet_lines"
+
+RECORD_CHECKS_SQL = _checked(_RECORDS)
+LINE_CHECKS_SQL = _checked(_LINES)
+
+TOPIC_TWEETS_SQL = f"""
+SELECT _id, fullText, createdAtUTC, hashTags, latitude, longitude, country, countryCode, placeType,
+       placeName, retweetCount, sentiment
+FROM (
+  SELECT {FIELDS_SQL}, row_number() OVER (PARTITION BY json_extract_string(s, '$.id_str')
+                                       ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM ({RECORD_CHECKS_SQL}) c WHERE reason IS NULL) t
+WHERE rn = 1
+"""
+
+INGEST_REJECTS_SQL = f"""
+SELECT "partition", "offset", CAST(s AS VARCHAR) AS value, reason FROM ({RECORD_CHECKS_SQL}) c
+WHERE reason IS NOT NULL
+"""
+
+INGEST_DROP_SEEN_SQL = f"""
+SELECT * FROM ({TOPIC_TWEETS_SQL}) t WHERE _id NOT IN (SELECT _id FROM tweet_store)
+"""
+
+FLAGSHIP_TREND_SQL = f"""
+SELECT date_trunc('hour', createdAtUTC) AS time, count(*) AS count FROM ({TOPIC_TWEETS_SQL}) t
+WHERE regexp_matches(fullText, 'orbitfest', 'i') GROUP BY 1 ORDER BY 1
+"""
+
+ENTITIES_SQL = f"""
+SELECT _id, mentions, symbols, urls FROM (
+  SELECT json_extract_string(s, '$.id_str') AS _id,
+         json_extract_string(s, '$.entities.user_mentions[*].screen_name') AS mentions,
+         json_extract_string(s, '$.entities.symbols[*].text') AS symbols,
+         json_extract_string(s, '$.entities.urls[*].url') AS urls,
+         row_number() OVER (PARTITION BY json_extract_string(s, '$.id_str')
+                            ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM ({RECORD_CHECKS_SQL}) c WHERE reason IS NULL) t
+WHERE rn = 1
+"""
+
+KEY_AUDIT_SQL = f"""
+SELECT "partition", "offset", key_text, json_extract_string(s, '$.id_str') AS _id
+FROM ({RECORD_CHECKS_SQL}) c
+WHERE reason IS NULL AND (key_text IS NULL OR key_text <> json_extract_string(s, '$.id_str'))
+"""
+
+DEDUPE_REPORT_SQL = f"""
+SELECT _id, sum(n) AS records, count(*) AS distinct_rows FROM (
+  SELECT _id, fullText, createdAtUTC, hashTags, latitude, longitude, country, countryCode,
+         placeType, placeName, retweetCount, count(*) AS n
+  FROM (SELECT {FIELDS_SQL} FROM ({RECORD_CHECKS_SQL}) c WHERE reason IS NULL) f
+  GROUP BY ALL) g
+GROUP BY _id HAVING sum(n) >= 2
+"""
+
+PARSE_LINES_SQL = f"""
+SELECT path, line_no, {FIELDS_SQL} FROM ({LINE_CHECKS_SQL}) c WHERE reason IS NULL
+"""
+
+PUBLISH_LINES_SQL = """
+SELECT path, line_no,
+       CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                 AND json_type(value, '$.id') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(value, '$.id') AS VARCHAR) END AS key,
+       value
+FROM tweet_lines
+"""
+
+SQL = {
+    "ingest_records": TOPIC_TWEETS_SQL,
+    "ingest_rejects": INGEST_REJECTS_SQL,
+    "ingest_drop_seen": INGEST_DROP_SEEN_SQL,
+    "flagship_hourly_trend": FLAGSHIP_TREND_SQL,
+    "live_metrics": FLAGSHIP_TREND_SQL,
+    "extract_entities": ENTITIES_SQL,
+    "record_key_audit": KEY_AUDIT_SQL,
+    "dedupe_report": DEDUPE_REPORT_SQL,
+    "parse_lines": PARSE_LINES_SQL,
+    "publish_lines": PUBLISH_LINES_SQL,
+}

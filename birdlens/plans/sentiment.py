@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from birdlens.functions import sentiment as S
 from birdlens.operators.current import latest_patches
@@ -74,3 +75,19 @@ def enrich(spark: SparkSession, base: str, scorer: S.Scorer | None = None) -> Da
                                trigger={"availableNow": True})
     run_to_end([q])
     return read_patch_log(spark, f"{work}/patches").select("_id", "fullText", "sentiment")
+
+
+def label_agreement(spark: SparkSession, base: str, scorer: S.Scorer | None = None) -> DataFrame:
+    """How the scorer's labels agree with the labels already in the store.
+
+    One row per (stored label, predicted label) with its count and the share
+    of all labelled tweets; the diagonal is the accuracy.  The stored labels
+    are held out: the scorer never sees them.
+    """
+    store, _ = store_and_patches(spark, base)
+    labelled = store.where(F.col("sentiment").isNotNull()).select(
+        F.col("sentiment").alias("stored"), S.sentiment_label(F.col("fullText"), scorer).alias("predicted"))
+    counts = labelled.groupBy("stored", "predicted").agg(F.count(F.lit(1)).alias("count"))
+    # at most nine (stored, predicted) rows, so one window over all of them is small
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select("stored", "predicted", "count", (F.col("count") / total).alias("share"))
