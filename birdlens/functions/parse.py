@@ -39,7 +39,8 @@ INT_MAX = 2147483647
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _CREATED_AT = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} [0-9]{2} "
                r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$")
-_OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# The first character after JSON white space (space, tab, CR, LF).
+_FIRST_CHAR = r"^[ \t\r\n]*([\s\S])"
 
 
 def _node(v: Column, path: str) -> Column:
@@ -64,6 +65,17 @@ def _is_array(type_col: Column) -> Column:
     return F.coalesce(type_col.startswith("ARRAY"), F.lit(False))
 
 
+def looks_like_object(text: Column) -> Column:
+    """First and last non-white-space characters are the braces of one object.
+
+    ``try_parse_json`` accepts trailing content after a complete value, so a
+    line such as ``{...} junk`` is refused here.
+    """
+    first = F.regexp_extract(text, _FIRST_CHAR, 1)
+    last = F.regexp_extract(F.reverse(text), _FIRST_CHAR, 1)
+    return (first == F.lit("{")) & (last == F.lit("}"))
+
+
 def parse_variant(text: Column) -> Column:
     """Parse a JSON text into a VARIANT, NULL when it is not JSON."""
     return F.try_parse_json(text)
@@ -95,51 +107,91 @@ def created_at_valid(created_at: Column) -> Column:
         F.lit(False))
 
 
-def reject_reason(text: Column, v: Column, binary: Column | None = None) -> Column:
-    """Name of the first broken validity rule, or NULL for a valid tweet."""
-    retweet = F.try_variant_get(v, "$.retweet_count", "double")
-    place_t = _json_type(v, "$.place")
-    geo_t = _json_type(v, "$.geo")
+def _facts(text: Column, v: Column, binary: bool) -> dict[str, Column]:
+    """Every JSON fact the rules and fields need, each looked up once."""
     created = F.try_variant_get(v, "$.created_at", "string")
+    month = F.initcap(F.lower(F.substring(created, 5, 3)))
+    facts = {
+        "_object": v.isNotNull() & F.coalesce(looks_like_object(text), F.lit(False)),
+        "_t_id": _json_type(v, "$.id_str"),
+        "_t_text": _json_type(v, "$.text"),
+        "_t_rt": _json_type(v, "$.retweet_count"),
+        "_rt": F.try_variant_get(v, "$.retweet_count", "double"),
+        "_t_place": _json_type(v, "$.place"),
+        "_no_country": _node(v, "$.place.country").isNull(),
+        "_t_geo": _json_type(v, "$.geo"),
+        "_t_c0": _json_type(v, "$.geo.coordinates[0]"),
+        "_t_c1": _json_type(v, "$.geo.coordinates[1]"),
+        "_t_created": _json_type(v, "$.created_at"),
+        "_created": created,
+        "_created_utc": created_at_utc(created),
+        "_local_day": F.try_to_date(F.concat(month, F.substring(created, 8, 3), F.lit(" "),
+                                             F.substring(created, 27, 4)), "MMM dd yyyy"),
+        "_t_tags": _json_type(v, "$.entities.hashtags"),
+        "_t_mentions": _json_type(v, "$.entities.user_mentions"),
+        "_t_symbols": _json_type(v, "$.entities.symbols"),
+        "_t_urls": _json_type(v, "$.entities.urls"),
+    }
+    if binary:
+        facts["_utf8"] = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    return facts
+
+
+def _reason(f: dict[str, Column]) -> Column:
+    """The first broken rule, from the facts of :func:`_facts` (as expressions or columns)."""
+    rt = f["_rt"]
+    created = f["_created"]
+    created_ok = F.coalesce(
+        _is(f["_t_created"], "STRING") & created.rlike(_CREATED_AT) & f["_created_utc"].isNotNull()
+        & (F.date_format(f["_local_day"], "EEE") == F.substring(created, 1, 3)), F.lit(False))
     checks = []
-    if binary is not None:
-        checks.append((~F.coalesce(F.is_valid_utf8(text), F.lit(False)), "not_utf8"))
+    if "_utf8" in f:
+        checks.append((~f["_utf8"], "not_utf8"))
     checks += [
-        (v.isNull() | ~F.coalesce(text.rlike(_OBJECT_TEXT), F.lit(False)), "not_json"),
-        (~_is(_json_type(v, "$.id_str"), "STRING"), "id_str"),
-        (~_is(_json_type(v, "$.text"), "STRING"), "text"),
-        (~_is_numeric(_json_type(v, "$.retweet_count"))
-         | ~F.coalesce((retweet > F.lit(INT_MIN - 1.0)) & (retweet < F.lit(INT_MAX + 1.0)), F.lit(False)),
+        (~f["_object"], "not_json"),
+        (~_is(f["_t_id"], "STRING"), "id_str"),
+        (~_is(f["_t_text"], "STRING"), "text"),
+        (~_is_numeric(f["_t_rt"])
+         | ~F.coalesce((rt > F.lit(INT_MIN - 1.0)) & (rt < F.lit(INT_MAX + 1.0)), F.lit(False)),
          "retweet_count"),
-        (place_t.isNull(), "place"),
-        (~_is(place_t, "VOID") & _node(v, "$.place.country").isNull(), "place_country"),
-        (geo_t.isNull(), "geo"),
-        (~_is(geo_t, "VOID")
-         & ~(_is_numeric(_json_type(v, "$.geo.coordinates[0]"))
-             & _is_numeric(_json_type(v, "$.geo.coordinates[1]"))), "geo_coordinates"),
-        (~_is(_json_type(v, "$.created_at"), "STRING") | ~created_at_valid(created), "created_at"),
-        (~(_is_array(_json_type(v, "$.entities.hashtags"))
-           & _is_array(_json_type(v, "$.entities.user_mentions"))
-           & _is_array(_json_type(v, "$.entities.symbols"))
-           & _is_array(_json_type(v, "$.entities.urls"))), "entities"),
+        (f["_t_place"].isNull(), "place"),
+        (~_is(f["_t_place"], "VOID") & f["_no_country"], "place_country"),
+        (f["_t_geo"].isNull(), "geo"),
+        (~_is(f["_t_geo"], "VOID") & ~(_is_numeric(f["_t_c0"]) & _is_numeric(f["_t_c1"])),
+         "geo_coordinates"),
+        (~created_ok, "created_at"),
+        (~(_is_array(f["_t_tags"]) & _is_array(f["_t_mentions"])
+           & _is_array(f["_t_symbols"]) & _is_array(f["_t_urls"])), "entities"),
     ]
-    expr = F.lit(None).cast("string")
-    for cond, reason in reversed(checks):
-        expr = F.when(cond, F.lit(reason)).otherwise(expr)
+    expr = None
+    for cond, reason in checks:
+        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
     return expr
 
 
+def reject_reason(text: Column, v: Column, binary: Column | None = None) -> Column:
+    """Name of the first broken validity rule, or NULL for a valid tweet."""
+    return _reason(_facts(text, v, binary is not None))
+
+
 def _entity_list(v: Column, path: str, field: str) -> Column:
     items = F.try_variant_get(v, path, f"array<struct<{field}: string>>")
     return F.coalesce(items.getField(field), F.array().cast("array<string>"))
 
 
-def tweet_columns(v: Column, entities: bool = False) -> list[Column]:
+def tweet_columns(v: Column, entities: bool = False,
+                  facts: dict[str, Column] | None = None) -> list[Column]:
     """The flattened tweet fields of a valid tweet variant, named as the tweet table.
 
-    ``entities=True`` adds ``mentions``, ``symbols`` and ``urls``.
+    ``entities=True`` adds ``mentions``, ``symbols`` and ``urls``.  ``facts``
+    reuses lookups already made by :func:`_facts`.
     """
-    geo_null = _is(_json_type(v, "$.geo"), "VOID")
+    f = facts or {}
+    geo_null = _is(f.get("_t_geo", _json_type(v, "$.geo")), "VOID")
+    created = f.get("_created_utc")
+    if created is None:
+        created = created_at_utc(F.try_variant_get(v, "$.created_at", "string"))
+    rt = f.get("_rt", F.try_variant_get(v, "$.retweet_count", "double"))
 
     def place(member: str) -> Column:
         return F.coalesce(F.try_variant_get(v, f"$.place.{member}", "string"), F.lit(""))
@@ -151,7 +203,7 @@ def tweet_columns(v: Column, entities: bool = False) -> list[Column]:
     cols = [
         F.try_variant_get(v, "$.id_str", "string").alias("_id"),
         F.try_variant_get(v, "$.text", "string").alias("fullText"),
-        created_at_utc(F.try_variant_get(v, "$.created_at", "string")).alias("createdAtUTC"),
+        created.alias("createdAtUTC"),
         _entity_list(v, "$.entities.hashtags", "text").alias("hashTags"),
         coord(0).alias("latitude"),
         coord(1).alias("longitude"),
@@ -159,7 +211,7 @@ def tweet_columns(v: Column, entities: bool = False) -> list[Column]:
         place("country_code").alias("countryCode"),
         place("place_type").alias("placeType"),
         place("name").alias("placeName"),
-        F.try_variant_get(v, "$.retweet_count", "double").try_cast("int").alias("retweetCount"),
+        rt.try_cast("int").alias("retweetCount"),
     ]
     if entities:
         cols += [
@@ -184,18 +236,25 @@ def parse_tweets(df: DataFrame, value: str = "value", keep: list[str] | None = N
     (NULL for valid lines) and the eleven tweet columns, which are only
     meaningful where ``reason`` is NULL.  The JSON is parsed exactly once per
     row: the variant is produced by a generator, which Catalyst does not
-    inline into later filters or projections.
+    inline into later filters or projections, and so are the facts the rules
+    read.
     """
     keep = [c for c in (keep or []) if c != value]
     text = F.col(value).cast("string") if binary else F.col(value)
     staged = df.select(*keep, text.alias("_text"),
                        F.explode(F.array(parse_variant(text))).alias("_v"))
     v = F.col("_v")
-    reason = reject_reason(F.col("_text"), v, binary=F.col("_text") if binary else None)
-    fields = tweet_columns(v, entities=entities)
+    facts = _facts(F.col("_text"), v, binary)
+    # The lookups come out of a second generator, so each is computed once per
+    # row: a later filter on ``reason`` is pushed down only as far as these
+    # columns and tests them, instead of repeating every lookup.
+    packed = F.named_struct(*[x for n, e in facts.items() for x in (F.lit(n), e)])
+    staged = staged.select(*keep, "_text", "_v", F.inline(F.array(packed)))
+    cols = {n: F.col(n) for n in facts}
+    fields = tweet_columns(v, entities=entities, facts=cols)
     names = TWEET_COLUMNS + (ENTITY_COLUMNS if entities else [])
     extra = [F.col("_text").alias("value")] if keep_value else []
-    return staged.select(*keep, *extra, reason.alias("reason"),
+    return staged.select(*keep, *extra, _reason(cols).alias("reason"),
                          *[c.alias(n) for c, n in zip(fields, names)])
 
 

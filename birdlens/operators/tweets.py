@@ -20,6 +20,23 @@ LINE_ORDER = ["path", "line_no"]
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the CPU-heavy parse at least one task per core.
+
+    A batch input read as fewer partitions than the session has cores (a
+    single large file with one row group, a small micro-batch) is spread
+    round-robin first; inputs of many files or topic partitions already have
+    more partitions than cores and are left alone, so no shuffle is added
+    at scale.  Streaming inputs are never touched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_envelope(records: DataFrame) -> DataFrame:
     """The seven message columns as text (key and value decoded from bytes)."""
     return records.select(*[F.col(c).cast("string").alias(c) for c in ENVELOPE])
@@ -28,7 +45,7 @@ def decode_envelope(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame, entities: bool = False) -> DataFrame:
     """Topic messages parsed: metadata, decoded ``key_text``, ``value`` text,
     ``reason`` (NULL when valid) and the tweet columns."""
-    staged = records.select("partition", "offset", "timestamp",
+    staged = spread(records).select("partition", "offset", "timestamp",
                             F.col("key").cast("string").alias("key_text"),
                             F.col("value"))
     return parse_tweets(staged, keep=["partition", "offset", "timestamp", "key_text"],
@@ -37,7 +54,7 @@ def parse_records(records: DataFrame, entities: bool = False) -> DataFrame:
 
 def parse_lines(lines: DataFrame, entities: bool = False) -> DataFrame:
     """Archive lines parsed: ``path``, ``line_no``, ``reason`` and the tweet columns."""
-    return parse_tweets(lines, keep=["path", "line_no"], entities=entities, value="value",
+    return parse_tweets(spread(lines), keep=["path", "line_no"], entities=entities, value="value",
                         keep_value=True)
 
 
