@@ -99,5 +99,8 @@ def test_publish_keys_keep_all_digits(spark):
 def test_json_is_parsed_once_per_row(spark):
     from tests.conftest import plan_text
     plan = plan_text(parse_lines(lines_df(spark, GOLDEN_LINES)).where("reason is null"))
-    assert plan.count("Generate") == 2  # the operator line and its details
-    assert plan.count("explode(array(static_invoke(VariantExpressionEvalUtils.parseJson") == 1
+    assert plan.count("VariantExpressionEvalUtils.parseJson") == 1
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
+    assert conditions, plan
+    # the filter tests staged columns; the JSON lookups are not repeated in it
+    assert all("schemaOfVariant" not in c and "variant_get" not in c for c in conditions)
