@@ -179,46 +179,75 @@ def _entity_list(v: Column, path: str, field: str) -> Column:
     return F.coalesce(items.getField(field), F.array().cast("array<string>"))
 
 
+def extract_core(v: Column, retweet: Column | None = None) -> list[Column]:
+    """``_id`` (the exact ``id_str``), ``fullText`` (plain ``text``) and ``retweetCount``
+    (``retweet_count`` truncated toward zero)."""
+    rt = retweet if retweet is not None else F.try_variant_get(v, "$.retweet_count", "double")
+    return [F.try_variant_get(v, "$.id_str", "string").alias("_id"),
+            F.try_variant_get(v, "$.text", "string").alias("fullText"),
+            rt.try_cast("int").alias("retweetCount")]
+
+
+def extract_place(v: Column) -> list[Column]:
+    """``country, countryCode, placeType, placeName``; '' for a null place or member."""
+    def member(name: str, alias: str) -> Column:
+        return F.coalesce(F.try_variant_get(v, f"$.place.{name}", "string"), F.lit("")).alias(alias)
+    return [member("country", "country"), member("country_code", "countryCode"),
+            member("place_type", "placeType"), member("name", "placeName")]
+
+
+def extract_geo(v: Column, geo_type: Column | None = None) -> list[Column]:
+    """``latitude, longitude`` from ``geo.coordinates`` (latitude first); (0, 0) for a null geo."""
+    geo_null = _is(geo_type if geo_type is not None else _json_type(v, "$.geo"), "VOID")
+
+    def coord(i: int, alias: str) -> Column:
+        return F.when(geo_null, F.lit(0.0)).otherwise(
+            F.try_variant_get(v, f"$.geo.coordinates[{i}]", "double")).alias(alias)
+    return [coord(0, "latitude"), coord(1, "longitude")]
+
+
+def parse_created_at(created_at: Column) -> Column:
+    """``created_at`` text to a UTC instant (see :func:`created_at_utc`)."""
+    return created_at_utc(created_at)
+
+
+def extract_hashtags(v: Column) -> Column:
+    """Hashtag texts in order, case and repeats kept."""
+    return _entity_list(v, "$.entities.hashtags", "text")
+
+
+def extract_mentions(v: Column) -> Column:
+    """Mentioned screen names in order."""
+    return _entity_list(v, "$.entities.user_mentions", "screen_name")
+
+
+def extract_symbols(v: Column) -> Column:
+    """Ticker symbols in order."""
+    return _entity_list(v, "$.entities.symbols", "text")
+
+
+def extract_urls(v: Column) -> Column:
+    """Link URLs in order."""
+    return _entity_list(v, "$.entities.urls", "url")
+
+
 def tweet_columns(v: Column, entities: bool = False,
                   facts: dict[str, Column] | None = None) -> list[Column]:
-    """The flattened tweet fields of a valid tweet variant, named as the tweet table.
+    """The flattened tweet fields of a valid tweet variant, in tweet-table order.
 
     ``entities=True`` adds ``mentions``, ``symbols`` and ``urls``.  ``facts``
     reuses lookups already made by :func:`_facts`.
     """
     f = facts or {}
-    geo_null = _is(f.get("_t_geo", _json_type(v, "$.geo")), "VOID")
     created = f.get("_created_utc")
     if created is None:
-        created = created_at_utc(F.try_variant_get(v, "$.created_at", "string"))
-    rt = f.get("_rt", F.try_variant_get(v, "$.retweet_count", "double"))
-
-    def place(member: str) -> Column:
-        return F.coalesce(F.try_variant_get(v, f"$.place.{member}", "string"), F.lit(""))
-
-    def coord(i: int) -> Column:
-        return F.when(geo_null, F.lit(0.0)).otherwise(
-            F.try_variant_get(v, f"$.geo.coordinates[{i}]", "double"))
-
-    cols = [
-        F.try_variant_get(v, "$.id_str", "string").alias("_id"),
-        F.try_variant_get(v, "$.text", "string").alias("fullText"),
-        created.alias("createdAtUTC"),
-        _entity_list(v, "$.entities.hashtags", "text").alias("hashTags"),
-        coord(0).alias("latitude"),
-        coord(1).alias("longitude"),
-        place("country").alias("country"),
-        place("country_code").alias("countryCode"),
-        place("place_type").alias("placeType"),
-        place("name").alias("placeName"),
-        rt.try_cast("int").alias("retweetCount"),
-    ]
+        created = parse_created_at(F.try_variant_get(v, "$.created_at", "string"))
+    _id, text, retweets = extract_core(v, f.get("_rt"))
+    cols = [_id, text, created.alias("createdAtUTC"), extract_hashtags(v).alias("hashTags"),
+            *extract_geo(v, f.get("_t_geo")), *extract_place(v), retweets]
     if entities:
-        cols += [
-            _entity_list(v, "$.entities.user_mentions", "screen_name").alias("mentions"),
-            _entity_list(v, "$.entities.symbols", "text").alias("symbols"),
-            _entity_list(v, "$.entities.urls", "url").alias("urls"),
-        ]
+        cols += [extract_mentions(v).alias("mentions"), extract_symbols(v).alias("symbols"),
+                 extract_urls(v).alias("urls")]
     return cols
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from birdlens.functions.keywords import text_matches
+from birdlens.functions.keywords import tags_match, text_matches
 from birdlens.functions.timebucket import resolve_unit, time_bucket
 from birdlens.schemas import STORED_SCHEMA
 from birdlens.sources.store import BATCH, read_batches, with_batch, write_batch
@@ -30,19 +30,41 @@ class _Restate:
 
 def live_trend(tweets: DataFrame, keyword: str | None, unit: str | None = "hour") -> DataFrame:
     """Streaming trend of distinct matching tweets per bucket."""
+    return live_metric(tweets, "tweetstrend", keyword, unit)
+
+
+LIVE_METRICS = ("tweetstrend", "hashtagstrend", "tweetsbycountry", "hashtagsbycountry")
+
+
+def live_metric(tweets: DataFrame, metric: str, keyword: str | None,
+                unit: str | None = "hour") -> DataFrame:
+    """A streaming aggregate metric over distinct tweets, for ``complete`` output.
+
+    Trends count per bucket and by-country metrics per country, exactly as the
+    batch metrics do; each tweet id counts once.
+    """
+    if metric not in LIVE_METRICS:
+        raise ValueError(f"{metric!r} is not an aggregate metric; expected one of {LIVE_METRICS}")
     distinct = tweets.dropDuplicates(["_id"])
-    hits = distinct.where(text_matches(F.col("fullText"), keyword))
-    bucket = time_bucket(F.col("createdAtUTC"), resolve_unit(unit)).alias("time")
-    return hits.groupBy(bucket).agg(F.count(F.lit(1)).alias("count"))
+    if metric.startswith("hashtags"):
+        hits = distinct.where(tags_match(F.col("hashTags"), keyword))
+    else:
+        hits = distinct.where(text_matches(F.col("fullText"), keyword))
+    if metric.endswith("trend"):
+        key = time_bucket(F.col("createdAtUTC"), resolve_unit(unit)).alias("time")
+    else:
+        hits = hits.where(~F.col("country").eqNullSafe(""))
+        key = F.col("country")
+    return hits.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
 
 def start_live_trend(spark: SparkSession, store: str, result: str, checkpoint: str,
                      keyword: str | None, unit: str | None = "hour",
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Start the live trend over the store folder ``store``."""
+                     trigger: dict | None = None, metric: str = "tweetstrend") -> StreamingQuery:
+    """Start a live metric (the text trend by default) over the store folder ``store``."""
     trigger = trigger or {"processingTime": "30 seconds"}
     tweets = spark.readStream.schema(with_batch(STORED_SCHEMA)).parquet(store)
-    return (live_trend(tweets, keyword, unit).writeStream.outputMode("complete")
+    return (live_metric(tweets, metric, keyword, unit).writeStream.outputMode("complete")
             .foreachBatch(_Restate(result))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 

@@ -119,3 +119,15 @@ def test_live_trend_equals_batch_trend(spark, tmp_dir):
                                                             StructField("count", LongType())]))
     batch = M.tweetstrend(store, "spark", "hour")
     assert sorted(live.collect()) == sorted(batch.collect())
+
+
+def test_live_country_metric_equals_batch(spark, tmp_dir):
+    src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
+    write_file(src, "a.jsonl", GOLDEN_LINES)
+    store = ingest(spark, src, work)
+    I.run_to_end([start_live_trend(spark, f"{work}/store", f"{work}/live", f"{work}/live-chk",
+                                   "spark", trigger=NOW, metric="hashtagsbycountry")])
+    from pyspark.sql.types import StructType, StructField, StringType, LongType
+    live = latest_result(spark, f"{work}/live", StructType([StructField("country", StringType()),
+                                                            StructField("count", LongType())]))
+    assert sorted(live.collect()) == sorted(M.hashtagsbycountry(store, "spark").collect())
