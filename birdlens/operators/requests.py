@@ -217,21 +217,33 @@ def _answer_rows(store: DataFrame, patches: DataFrame, keys: list[tuple]) -> Dat
 
 
 def answers(store: DataFrame, patches: DataFrame, keys: list[tuple],
-            rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+            rows_per_part: int = ROWS_PER_PART, max_keys: int = MAX_KEYS_PER_PASS) -> DataFrame:
     """``key, part, json``: each key's rows as JSON arrays of at most about ``rows_per_part``.
 
     Rows are spread over ``ceil(n / rows_per_part)`` parts by a hash, so even a
     key whose answer is every tweet never gathers into one task; within a part
     rows are sorted (trend rows by time).  A key with no rows gets one empty
-    array.
+    array.  Keys are answered ``max_keys`` at a time, one scan per chunk.
     """
     spark = store.sparkSession
+    out = None
+    for start in range(0, max(len(keys), 1), max_keys):
+        chunk = keys[start:start + max_keys]
+        part = _answer_chunk(spark, store, patches, chunk, rows_per_part)
+        part = part.withColumn("key", F.col("key") + F.lit(start))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _answer_chunk(spark: SparkSession, store: DataFrame, patches: DataFrame, keys: list[tuple],
+                  rows_per_part: int) -> DataFrame:
     key_table = _key_table(spark, keys, ["metric", "keyword", "unit"])
     rows = _answer_rows(store, patches, keys)
     if rows is None:
         return key_table.select("key", F.lit(0).alias("part"), F.lit("[]").alias("json"))
     sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     n_parts = F.greatest(F.ceil(F.col("n") / F.lit(rows_per_part)), F.lit(1)).cast("long")
+    # one row per key of this chunk, so the broadcast is bounded by the chunk size
     sized = rows.join(F.broadcast(sizes.select("key", n_parts.alias("parts"))), "key")
     placed = sized.withColumn("part", F.pmod(F.xxhash64("json"), F.col("parts")).cast("int"))
     grouped = placed.groupBy("key", "part").agg(

@@ -56,9 +56,13 @@ def serve(spark: SparkSession, base: str) -> DataFrame:
     ok = keyed.where(F.col("status") == "ok").select(
         "request_id", "metric", F.col("keyword_used").alias("keyword"),
         F.col("unit_key").alias("unit"))
+    # The key list is already on the driver (it shapes the scan), so it is
+    # small enough to broadcast; requests may repeat one key very often.
     ok = ok.join(F.broadcast(table), ok.metric.eqNullSafe(table.metric)
                  & ok.keyword.eqNullSafe(table.keyword) & ok.unit.eqNullSafe(table.unit)) \
            .select("request_id", ok.metric, "key")
+    # A hot key (the dashboard's repeated calls) is split by adaptive skew-join
+    # handling; each request still receives every part of its answer.
     answered = ok.join(ans, "key").select("request_id", "metric", F.lit("ok").alias("status"),
                                           "part", "json")
     failed = v.where(F.col("status") != "ok").select(

@@ -131,3 +131,15 @@ def test_live_country_metric_equals_batch(spark, tmp_dir):
     live = latest_result(spark, f"{work}/live", StructType([StructField("country", StringType()),
                                                             StructField("count", LongType())]))
     assert sorted(live.collect()) == sorted(M.hashtagsbycountry(store, "spark").collect())
+
+
+def test_state_store_dedupe_keeps_one_row_per_id(spark, tmp_dir):
+    src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
+    write_file(src, "a.jsonl", GOLDEN_LINES[:3])
+    write_file(src, "b.jsonl", GOLDEN_LINES[3:])
+    lines = read_lines(spark, src, stream=True, max_files_per_trigger=1)
+    I.run_to_end(I.start_ingest(lines, f"{work}/store", f"{work}/chk", spec=I.LINES,
+                                trigger=NOW, dedupe="state"))
+    stored = spark.read.parquet(f"{work}/store")
+    assert stored.count() == 5
+    assert stored.select("_id").distinct().count() == 5
