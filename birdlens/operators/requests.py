@@ -74,16 +74,34 @@ def _chunks(keys: list[tuple], size: int) -> list[list[tuple]]:
 
 
 def _hit_array(exprs: list[tuple[int, Column]]) -> Column:
+    """Numbers of the keys whose condition holds; keys sharing one condition test it once."""
     if not exprs:
         return F.array().cast("array<int>")
     return F.array_compact(F.array(*[F.when(cond, F.lit(i)) for i, cond in exprs]))
 
 
+def _grouped_hits(numbered: list[tuple[int, str | None]], test) -> Column:
+    """Like :func:`_hit_array` for (key number, keyword) pairs: each distinct keyword is
+    matched once and its match lists every key that uses it."""
+    by_keyword: dict[str | None, list[int]] = {}
+    for i, kw in numbered:
+        by_keyword.setdefault(kw, []).append(i)
+    if not by_keyword:
+        return F.array().cast("array<int>")
+    empty = F.array().cast("array<int>")
+    parts = []
+    for kw, ids in by_keyword.items():
+        ids_arr = F.array(*[F.lit(i) for i in ids])
+        parts.append(ids_arr if kw is None else F.when(test(kw), ids_arr).otherwise(empty))
+    return F.flatten(F.array(*parts))
+
+
 def _key_hits(store: DataFrame, patches: DataFrame, keys: list[tuple], columns: list[str]) -> DataFrame:
     """Current tweets with ``columns`` plus ``keys_hit``: the numbers of the keys they match.
 
     Text keys are tested on both sides of the patch merge (the text may be
     patched), hashtag keys on the store side; either way before the shuffle.
+    Each distinct keyword is matched once however many keys use it.
     """
     text_keys, tag_keys = [], []
     for i, key in enumerate(keys):
@@ -91,17 +109,16 @@ def _key_hits(store: DataFrame, patches: DataFrame, keys: list[tuple], columns:
         (tag_keys if metric in TAG_METRICS else text_keys).append((i, keyword))
 
     def text_hits(text: Column) -> Column:
-        return _hit_array([(i, F.lit(True) if kw is None else
-                            F.coalesce(text.rlike(text_pattern(kw)), F.lit(False)))
-                           for i, kw in text_keys])
+        return _grouped_hits(text_keys, lambda kw: F.coalesce(text.rlike(text_pattern(kw)),
+                                                              F.lit(False)))
 
     tags = F.col("hashTags")
 
-    def tag_test(pattern: str) -> Column:
+    def tag_test(kw: str) -> Column:
+        pattern = tag_pattern(kw)
         return F.coalesce(F.exists(tags, lambda t: t.rlike(pattern)), F.lit(False))
 
-    tag_hits = _hit_array([(i, F.lit(True) if kw is None else tag_test(tag_pattern(kw)))
-                           for i, kw in tag_keys])
+    tag_hits = _grouped_hits(tag_keys, tag_test)
     cur = current_tweets(store, patches, ["_id", *columns],
                          text_flags={"_text_keys": text_hits},
                          store_flags={"_tag_keys": tag_hits})
@@ -162,52 +179,56 @@ __all__ = ["validate_requests", "request_keys", "trend_matrix", "country_matrix"
 ROWS_PER_PART = 10_000
 
 
-def _answer_rows(store: DataFrame, patches: DataFrame, keys: list[tuple]) -> DataFrame:
-    """``key, sort_key, json`` rows: each key's metric rows as JSON objects."""
+def _answer_rows(store: DataFrame, patches: DataFrame, keys: list[tuple]) -> DataFrame | None:
+    """``key, sort_key, json`` rows: each key's metric rows as JSON objects.
+
+    All keys are tested in one merged scan of the store; that one view (one
+    row per tweet with the numbers of the keys it matches) is persisted and
+    feeds the trend, by-country and row-level answers.
+    """
+    from pyspark import StorageLevel
+
     from birdlens.operators.filters import filter_geotagged
+    if not keys:
+        return None
+    opts = {"ignoreNullFields": "false"}
+    kinds = {i: k[0] for i, k in enumerate(keys)}
+
+    def of(metrics) -> list[int]:
+        return [i for i, m in kinds.items() if m in metrics]
+
+    hits = _key_hits(store, patches, keys, ["_id", "createdAtUTC", "country", "sentiment",
+                                            "latitude", "longitude"])
+    hits = hits.where(F.size("keys_hit") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    ex = hits.select("_id", "createdAtUTC", "country", "sentiment", "latitude", "longitude",
+                     F.explode("keys_hit").alias("key"))
     parts = []
-    trend_keys = [(i, k) for i, k in enumerate(keys) if k[0] in TREND_METRICS]
-    country_keys = [(i, k) for i, k in enumerate(keys) if k[0] in COUNTRY_METRICS]
-    row_keys = [(i, k) for i, k in enumerate(keys) if k[0] in ("sentiment", "locations")]
-
-    def renumber(df: DataFrame, numbered: list[tuple[int, tuple]]) -> DataFrame:
-        ids = F.array(*[F.lit(i) for i, _ in numbered])
-        return df.withColumn("key", F.element_at(ids, F.col("key") + 1))
-
-    if trend_keys:
-        sub = [k for _, k in trend_keys]
-        hits = _key_hits(store, patches, sub, ["createdAtUTC"])
-        ex = hits.select("createdAtUTC", F.explode("keys_hit").alias("key"))
-        units = F.array(*[F.lit(k[2]) for k in sub])
+    trend = of(TREND_METRICS)
+    if trend:
+        units = F.array(*[F.lit(k[2] if k[0] in TREND_METRICS else None).cast("string")
+                          for k in keys])
         unit = F.element_at(units, F.col("key") + 1)
         bucket = F.lit(None).cast("timestamp")
-        for u in sorted({k[2] for k in sub}):
+        for u in sorted({keys[i][2] for i in trend}):
             bucket = F.when(unit == F.lit(u), time_bucket(F.col("createdAtUTC"), u)).otherwise(bucket)
-        counts = ex.groupBy("key", bucket.alias("time")).agg(F.count(F.lit(1)).alias("count"))
-        parts.append(renumber(counts, trend_keys).select(
-            "key", F.col("time").cast("string").alias("sort_key"),
-            F.to_json(F.struct("time", "count"), {"ignoreNullFields": "false"}).alias("json")))
-    if country_keys:
-        sub = [k for _, k in country_keys]
-        hits = filter_has_country(_key_hits(store, patches, sub, ["country"]))
-        ex = hits.select("country", F.explode("keys_hit").alias("key"))
-        counts = ex.groupBy("key", "country").agg(F.count(F.lit(1)).alias("count"))
-        parts.append(renumber(counts, country_keys).select(
-            "key", F.col("country").alias("sort_key"),
-            F.to_json(F.struct("country", "count"), {"ignoreNullFields": "false"}).alias("json")))
-    if row_keys:
-        sub = [(("tweetstrend",) + k[1:]) for _, k in row_keys]
-        hits = _key_hits(store, patches, sub, ["_id", "sentiment", "latitude", "longitude"])
-        ex = hits.select("_id", "sentiment", "latitude", "longitude",
-                         F.explode("keys_hit").alias("key"))
-        ex = renumber(ex, row_keys)
-        kinds = {i: k[0] for i, k in row_keys}
-        sent = ex.where(F.col("key").isin(*[i for i, m in kinds.items() if m == "sentiment"] or [-1]))
-        locs = filter_geotagged(ex.where(F.col("key").isin(
-            *[i for i, m in kinds.items() if m == "locations"] or [-1])))
-        opts = {"ignoreNullFields": "false"}
+        counts = (ex.where(F.col("key").isin(*trend))
+                  .groupBy("key", bucket.alias("time")).agg(F.count(F.lit(1)).alias("count")))
+        parts.append(counts.select("key", F.col("time").cast("string").alias("sort_key"),
+                                   F.to_json(F.struct("time", "count"), opts).alias("json")))
+    country = of(COUNTRY_METRICS)
+    if country:
+        counts = (filter_has_country(ex.where(F.col("key").isin(*country)))
+                  .groupBy("key", "country").agg(F.count(F.lit(1)).alias("count")))
+        parts.append(counts.select("key", F.col("country").alias("sort_key"),
+                                   F.to_json(F.struct("country", "count"), opts).alias("json")))
+    sentiment = of(("sentiment",))
+    if sentiment:
+        sent = ex.where(F.col("key").isin(*sentiment))
         parts.append(sent.select("key", F.col("_id").alias("sort_key"),
                                  F.to_json(F.struct("_id", "sentiment"), opts).alias("json")))
+    located = of(("locations",))
+    if located:
+        locs = filter_geotagged(ex.where(F.col("key").isin(*located)))
         parts.append(locs.select("key", F.col("_id").alias("sort_key"),
                                  F.to_json(F.struct("_id", "latitude", "longitude"), opts).alias("json")))
     out = None
