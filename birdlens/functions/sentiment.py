@@ -1,6 +1,6 @@
 """Sentiment labels as column expressions.
 
-The label contract: a text is split into sentences of tokens; each sentence
+The label rule: a text is split into sentences of tokens; each sentence
 gets a class from 0 (most negative) to 4 (most positive); the tweet's class is
 its *highest* sentence class, so one positive sentence makes the tweet
 positive; classes 0 and 1 map to -1, 2 to 0, 3 and 4 to 1.  A null, empty or
