@@ -24,7 +24,7 @@ def normalize_keyword(keyword: str | None) -> str | None:
     """Trim a keyword; None when it is null or blank (no filter)."""
     if keyword is None:
         return None
-    kw = keyword.strip().strip("﻿").strip()
+    kw = keyword.strip().strip("\ufeff").strip()
     return kw or None
 
 
