@@ -84,6 +84,29 @@ def _probe_shuffled(rows: DataFrame, filt: DataFrame, m: int, k: int, key: str)
     return rows.join(flags, rows[key] == flags["_key"], "left").drop("_key")
 
 
+def drop_seen(rows: DataFrame, filt: DataFrame | None, known_ids: DataFrame | None,
+              m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES, key: str = "_id",
+              confirm=None) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into (new rows, probed rows) using the filter, confirming every hit.
+
+    Rows the filter has never seen are new without further work; rows it may
+    have seen are checked against ``known_ids`` (the truth), so a false
+    positive never drops a row.  ``confirm(hits, known_ids)`` does that check
+    (a left-anti join by default).  The probed rows are returned so a caller
+    can persist and release them.
+    """
+    if filt is None:
+        probed = rows.withColumn("maybe_seen", F.lit(False))
+    else:
+        probed = bloom_probe(rows, filt, m, k, key)
+    fresh = probed.where(~F.col("maybe_seen")).drop("maybe_seen")
+    hits = probed.where(F.col("maybe_seen")).drop("maybe_seen")
+    if known_ids is None:
+        return fresh.unionByName(hits), probed
+    confirm = confirm or (lambda h, ids: h.join(ids.select(key), key, "left_anti"))
+    return fresh.unionByName(confirm(hits, known_ids)), probed
+
+
 def false_positive_bound(n: int, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES) -> float:
     """Expected false-positive rate after ``n`` distinct ids."""
     import math

@@ -144,3 +144,40 @@ def run_metric(name: str, tweets: DataFrame, keyword: str | None = None,
     if fn is None:
         raise UnknownMetric(name)
     return fn(tweets, keyword, unit)
+
+
+PANELS = ("locations", "tweets_hour", "tweets_day", "hashtags_hour", "hashtags_day", "gauge",
+          "tweets_country", "hashtags_country")
+PANEL_TYPES = [("_id", "string"), ("latitude", "double"), ("longitude", "double"),
+               ("time", "timestamp"), ("country", "string"), ("count", "bigint"),
+               ("negative", "bigint"), ("neutral", "bigint"), ("positive", "bigint")]
+
+
+def panels(text_hits: DataFrame, tag_hits: DataFrame) -> DataFrame:
+    """The eight dashboard panels as one table with a ``panel`` column.
+
+    ``text_hits`` are the tweets matching the keyword in their text and
+    ``tag_hits`` those matching it in a hashtag; columns a panel lacks are null.
+    """
+    parts = {
+        "locations": filter_geotagged(text_hits).select("_id", "latitude", "longitude"),
+        "tweets_hour": count_by_time(text_hits, "hour"),
+        "tweets_day": count_by_time(text_hits, "day"),
+        "hashtags_hour": count_by_time(tag_hits, "hour"),
+        "hashtags_day": count_by_time(tag_hits, "day"),
+        "gauge": gauge_counts(text_hits),
+        "tweets_country": count_by_country(text_hits),
+        "hashtags_country": count_by_country(tag_hits),
+    }
+    out = None
+    for name, df in parts.items():
+        df = df.select(F.lit(name).alias("panel"), *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in PANEL_TYPES])
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def dashboard(tweets: DataFrame, keyword: str | None = None) -> DataFrame:
+    """The eight panel datasets for one keyword over ``tweets`` (persist it first when
+    it is expensive to compute: every panel reads it)."""
+    return panels(filter_keyword(tweets, keyword), filter_hashtag(tweets, keyword))

@@ -58,6 +58,11 @@ def parse_lines(lines: DataFrame, entities: bool = False) -> DataFrame:
                         keep_value=True)
 
 
+def mark_unscored(tweets: DataFrame) -> DataFrame:
+    """Add (or reset) ``sentiment`` as null: stored tweets start unscored."""
+    return tweets.withColumn("sentiment", F.lit(None).cast("int"))
+
+
 def rejects(parsed: DataFrame, ids: list[str]) -> DataFrame:
     """Invalid rows with their identifying columns, text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select(*ids, "value", "reason")

@@ -169,12 +169,6 @@ def export_country_json(spark: SparkSession, base: str, keyword: str | None = "s
     return read_json_lines(spark, path)
 
 
-PANEL_COLUMNS = [("panel", "string"), ("_id", "string"), ("latitude", "double"),
-                 ("longitude", "double"), ("time", "timestamp"), ("country", "string"),
-                 ("count", "bigint"), ("negative", "bigint"), ("neutral", "bigint"),
-                 ("positive", "bigint")]
-
-
 def dashboard(spark: SparkSession, base: str, keyword: str | None = "orbitfest") -> DataFrame:
     """The eight dashboard panels for one keyword, from one snapshot of the store.
 
@@ -191,23 +185,7 @@ def dashboard(spark: SparkSession, base: str, keyword: str | None = "orbitfest")
     snap = snap.persist(StorageLevel.MEMORY_AND_DISK)
     text = snap.where(F.coalesce(F.col(TEXT_HIT), F.lit(False)))
     tags = snap.where(F.coalesce(F.col(TAG_HIT), F.lit(False)))
-    panels = {
-        "locations": filter_geotagged(text).select("_id", "latitude", "longitude"),
-        "tweets_hour": M.count_by_time(text, "hour"),
-        "tweets_day": M.count_by_time(text, "day"),
-        "hashtags_hour": M.count_by_time(tags, "hour"),
-        "hashtags_day": M.count_by_time(tags, "day"),
-        "gauge": M.gauge_counts(text),
-        "tweets_country": M.count_by_country(text),
-        "hashtags_country": M.count_by_country(tags),
-    }
-    out = None
-    for name, df in panels.items():
-        df = df.select(F.lit(name).alias("panel"), *[
-            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-            for c, t in PANEL_COLUMNS[1:]])
-        out = df if out is None else out.unionByName(df)
-    return out
+    return M.panels(text, tags)
 
 
 # Reference SQL (DuckDB dialect) over the tables registered under their names.

@@ -47,3 +47,11 @@ def test_probe_plan_has_no_shuffle(spark):
     plan = plan_text(B.bloom_probe(ids, spark.createDataFrame([(0, 1)], "word long, bits long")))
     assert "BroadcastHashJoin" in plan
     assert plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
+def test_drop_seen_confirms_every_hit(spark):
+    stored = spark.range(3000).select(F.col("id").cast("string").alias("_id"))
+    incoming = spark.range(2500, 4000).select(F.col("id").cast("string").alias("_id"))
+    filt = B.bloom_build(stored, 2048, 3)   # a tiny, saturated filter: many false positives
+    new, _ = B.drop_seen(incoming, filt, stored, 2048, 3)
+    assert sorted(int(r["_id"]) for r in new.collect()) == list(range(3000, 4000))

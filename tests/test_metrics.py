@@ -103,3 +103,14 @@ def test_hashtag_metrics_equal_text_metrics_without_keyword(tweets):
 def test_trend_counts_sum_to_matches(tweets):
     for unit in ("minute", "hour", "day", "week", "month", "quarter", "year"):
         assert sum(r["count"] for r in M.tweetstrend(tweets, "spark", unit).collect()) == 3
+
+
+def test_dashboard_panels_hold_each_metric(tweets):
+    dash = M.dashboard(tweets, "spark")
+    by_panel = {}
+    for r in dash.collect():
+        by_panel.setdefault(r["panel"], []).append(r)
+    assert set(by_panel) == set(M.PANELS)
+    assert sorted(r["_id"] for r in by_panel["locations"]) == ids(M.locations(tweets, "spark"))
+    assert [(r["time"], r["count"]) for r in by_panel["hashtags_day"]] == rows(M.hashtagstrend(tweets, "spark", "day"))
+    assert len(by_panel["gauge"]) == 1
