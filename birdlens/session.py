@@ -44,3 +44,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared dir for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(shuffle_partitions: int = 2000, partition_bytes: str = "256m") -> dict[str, str]:
+    """Session settings for large clusters, to pass to ``SparkSession.builder.config``.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones (hot countries, hours or repeated dashboard requests); streaming
+    de-duplication state lives in RocksDB rather than on the JVM heap.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
