@@ -277,7 +277,7 @@ WHERE reason IS NULL AND (key_text IS NULL OR key_text <> json_extract_string(s,
 """
 
 DEDUPE_REPORT_SQL = f"""
-SELECT _id, sum(n) AS records, count(*) AS distinct_rows FROM (
+SELECT _id, CAST(sum(n) AS BIGINT) AS records, count(*) AS distinct_rows FROM (
   SELECT _id, fullText, createdAtUTC, hashTags, latitude, longitude, country, countryCode,
          placeType, placeName, retweetCount, count(*) AS n
   FROM (SELECT {FIELDS_SQL} FROM ({RECORD_CHECKS_SQL}) c WHERE reason IS NULL) f

@@ -198,7 +198,7 @@ WITH latest AS (
 )
 SELECT coalesce(s._id, p._id) AS _id,
        CASE WHEN p._id IS NOT NULL THEN p.fullText ELSE s.fullText END AS fullText,
-       s.createdAtUTC, s.hashTags, s.latitude, s.longitude, s.country, s.countryCode,
+       timezone('UTC', s.createdAtUTC) AS createdAtUTC, s.hashTags, s.latitude, s.longitude, s.country, s.countryCode,
        s.placeType, s.placeName, s.retweetCount,
        CASE WHEN p._id IS NOT NULL THEN p.sentiment ELSE s.sentiment END AS sentiment
 FROM tweet_store s FULL OUTER JOIN latest p ON s._id = p._id
@@ -215,7 +215,7 @@ def _tags_where(keyword: str) -> str:
 
 
 def _bucket(unit: str) -> str:
-    ts = "timezone('UTC', createdAtUTC)"
+    ts = "createdAtUTC"  # already a UTC wall-clock timestamp in the current-store SQL
     if unit == "week":
         return f"date_trunc('week', {ts} + INTERVAL 1 DAY) - INTERVAL 1 DAY"
     return f"date_trunc('{unit}', {ts})"
@@ -231,8 +231,9 @@ def _country_sql(where: str) -> str:
             f"WHERE {where} AND country IS DISTINCT FROM '' GROUP BY 1")
 
 
-_LABELS = ("count_if(sentiment = -1) AS negative, count_if(sentiment = 0) AS neutral, "
-           "count_if(sentiment = 1) AS positive")
+_LABELS = ("CAST(count_if(sentiment = -1) AS BIGINT) AS negative, "
+           "CAST(count_if(sentiment = 0) AS BIGINT) AS neutral, "
+           "CAST(count_if(sentiment = 1) AS BIGINT) AS positive")
 
 TEXT_SENTIMENT_SQL = f"SELECT _id, sentiment FROM ({CURRENT_STORE_SQL}) c WHERE {_text_where('love')}"
 MAP_POINTS_SQL = (f"SELECT _id, latitude, longitude FROM ({CURRENT_STORE_SQL}) c "
