@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from birdlens.functions.keywords import normalize_keyword, tags_match, text_matc
 from birdlens.operators import metrics as M
 from birdlens.operators.current import current_tweets, merge_patches
 from birdlens.operators.filters import filter_geotagged, filter_unscored
-from birdlens.session import use_utc
+from birdlens.session import shared_dir, use_utc
 from birdlens.sources.tables import read_table
 
 TEXT_HIT = "text_hit"
@@ -173,7 +172,7 @@ def dashboard(spark: SparkSession, base: str, keyword: str | None = "orbitfest")
     """The eight dashboard panels for one keyword, from one snapshot of the store.
 
     The snapshot holds only what the panels need (ids, coordinates, time,
-    country, label and the two keyword flags), is persisted once, and feeds
+    country, label and the two keyword flags), is checkpointed once, and feeds
     all eight panels, so the store and patch log are read and merged once.
     """
     snap = current_view(spark, base,
@@ -182,7 +181,10 @@ def dashboard(spark: SparkSession, base: str, keyword: str | None = "orbitfest")
     for flag in (TEXT_HIT, TAG_HIT):
         if flag not in snap.columns:
             snap = snap.withColumn(flag, F.lit(True))
-    snap = snap.persist(StorageLevel.MEMORY_AND_DISK)
+    # A reliable checkpoint in the shared dir: the panels read one written
+    # snapshot, and a lost executor does not re-run the merge.
+    shared_dir(spark)
+    snap = snap.checkpoint(eager=True)
     text = snap.where(F.coalesce(F.col(TEXT_HIT), F.lit(False)))
     tags = snap.where(F.coalesce(F.col(TAG_HIT), F.lit(False)))
     return M.panels(text, tags)

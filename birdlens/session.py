@@ -38,6 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
         base = tempfile.mkdtemp(prefix="birdlens-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
+    elif not sc.getCheckpointDir():
+        # the setting names the folder; DataFrame.checkpoint needs it on the context too
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
