@@ -54,14 +54,18 @@ def bloom_probe(rows: DataFrame, filt: DataFrame, m: int = DEFAULT_BITS, k: int
     if m // 64 + 1 > BROADCAST_WORDS:
         return _probe_shuffled(rows, filt, m, k, key)
     out = rows.withColumn("_pos", positions(F.col(key), m, k))
+    # One broadcast of the filter, joined k times under aliases: the k joins
+    # share a single broadcast exchange.
+    small = F.broadcast(filt.select("word", "bits"))
     tests = []
     for i in range(k):
-        w, b = f"_w{i}", f"_b{i}"
+        w, b, side = f"_w{i}", f"_b{i}", f"_f{i}"
         out = out.withColumn(w, (F.col("_pos")[i] / 64).cast("long"))
-        side = F.broadcast(filt.select(F.col("word").alias(w), F.col("bits").alias(b)))
-        out = out.join(side, w, "left")
+        joined = out.join(small.alias(side), F.col(w) == F.col(f"{side}.word"), "left")
+        out = joined.select(*[F.col(c) for c in out.columns], F.col(f"{side}.bits").alias(b))
         bit = (F.col("_pos")[i] % 64).cast("int")
-        tests.append(F.coalesce(F.call_function("shiftright", F.col(b), bit).bitwiseAND(F.lit(1)) == 1, F.lit(False)))
+        tests.append(F.coalesce(
+            F.call_function("shiftright", F.col(b), bit).bitwiseAND(F.lit(1)) == 1, F.lit(False)))
     seen = tests[0]
     for t in tests[1:]:
         seen = seen & t
