@@ -22,6 +22,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from birdlens.schemas import STORED_COLUMNS
 
@@ -29,13 +30,35 @@ from birdlens.schemas import STORED_COLUMNS
 PATCHED = ("fullText", "sentiment")
 
 
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+                T.FloatType, T.DoubleType, T.DateType, T.TimestampType)
+
+
 def latest_patches(patches: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """One row per ``_id``: struct ``p`` of ``fields`` from its greatest ``batch_id``."""
+    """One row per ``_id``: struct ``p`` of ``fields`` from its greatest ``batch_id``.
+
+    When every field is fixed-width (flags, labels, numbers) each is reduced
+    with its own ``max_by`` plus a "patch exists" marker, which keeps the
+    aggregation buffer fixed-width so Spark can hash-aggregate; otherwise one
+    ``max_by`` over a struct is used (a sort-based aggregate).  Rows of one id
+    and batch are equal, so both forms pick the same values.
+    """
+    staged = patches.select("_id", F.col("batch_id").alias("_batch"),
+                            *[c.alias(n) for n, c in fields.items()])
+    types = {f.name: f.dataType for f in staged.schema.fields}
+    if all(isinstance(types[n], _FIXED_WIDTH) for n in fields):
+        agg = staged.groupBy("_id").agg(
+            F.max(F.lit(True)).alias("_has"),
+            *[F.max_by(F.col(n), F.col("_batch")).alias(n) for n in fields])
+        args = []
+        for n in fields:
+            args += [F.lit(n), F.col(n)]
+        return agg.select("_id", F.when(F.col("_has"), F.named_struct(*args)).alias("p"))
     args = []
-    for n, c in fields.items():
-        args += [F.lit(n), c]
+    for n in fields:
+        args += [F.lit(n), F.col(n)]
     payload = F.named_struct(*args)
-    return patches.groupBy("_id").agg(F.max_by(payload, F.col("batch_id")).alias("p"))
+    return staged.groupBy("_id").agg(F.max_by(payload, F.col("_batch")).alias("p"))
 
 
 def current_tweets(store: DataFrame, patches: DataFrame,
