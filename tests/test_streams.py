@@ -143,3 +143,33 @@ def test_state_store_dedupe_keeps_one_row_per_id(spark, tmp_dir):
     stored = spark.read.parquet(f"{work}/store")
     assert stored.count() == 5
     assert stored.select("_id").distinct().count() == 5
+
+
+def test_live_trend_runs_alongside_the_ingest(spark, tmp_dir):
+    from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+    src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
+    write_file(src, "a.jsonl", GOLDEN_LINES[:3])
+    lines = read_lines(spark, src, stream=True, max_files_per_trigger=1)
+    ingest_qs = I.start_ingest(lines, f"{work}/store", f"{work}/chk", spec=I.LINES,
+                               trigger={"processingTime": "1 second"})
+    try:
+        for q in ingest_qs:
+            q.processAllAvailable()
+        live = start_live_trend(spark, f"{work}/store", f"{work}/live", f"{work}/live-chk",
+                                "spark", "day", trigger={"processingTime": "1 second"})
+        try:
+            live.processAllAvailable()
+            write_file(src, "b.jsonl", GOLDEN_LINES[3:])   # arrives while both run
+            for q in ingest_qs:
+                q.processAllAvailable()
+            live.processAllAvailable()
+        finally:
+            live.stop()
+    finally:
+        for q in ingest_qs:
+            q.stop()
+    schema = StructType([StructField("time", TimestampType()), StructField("count", LongType())])
+    got = latest_result(spark, f"{work}/live", schema)
+    want = M.tweetstrend(scan_tweets(spark, f"{work}/store"), "spark", "day")
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert scan_tweets(spark, f"{work}/store").count() == 5
