@@ -143,3 +143,17 @@ def test_enrich_scores_exactly_the_backlog(spark, data_root):
     backlog = S.unscored_backlog(spark, base)
     assert bag(patches.select("_id", "fullText").collect()) == bag(backlog.collect())
     assert patches.where(F.col("sentiment").isNull()).count() == 0
+
+
+def test_state_store_ingest_keeps_the_same_ids(spark, data_root, tmp_dir):
+    from birdlens.sources.tables import table_path
+    from birdlens.sources.topic import read_topic
+    from birdlens.streaming import ingest as ST
+    base = os.path.join(data_root, "sf0.01")
+    source = read_topic(spark, table_path(base, "tweet_records"))
+    ST.run_to_end(ST.start_ingest(source, f"{tmp_dir}/store", f"{tmp_dir}/chk",
+                                  trigger={"availableNow": True}, dedupe="state"))
+    stored = spark.read.parquet(f"{tmp_dir}/store")
+    exact = I.ingest_records(spark, base)
+    assert stored.count() == stored.select("_id").distinct().count()
+    assert bag(stored.select("_id").collect()) == bag(exact.select("_id").collect())
