@@ -3,7 +3,9 @@
 Texts are equal when they are identical after lower-casing A-Z.  Sampled
 splitters range-partition the normalised texts, Spark's external sort puts equal
 texts next to each other inside a partition, and the window that follows walks
-each run of equal neighbours, comparing whole texts, not digests.
+each run of equal neighbours, comparing whole texts, not digests.  A splitter
+holds a text's first characters and a digest for the rest, so that the sample of
+splitters stays small however long the texts are.
 
 A text with more copies than a partition should hold is dealt over several runs;
 its runs are joined by digest afterwards.  There can be at most as many such
@@ -23,6 +25,9 @@ from birdlens.llm.common import lower_ascii, shuffle_partitions, stored
 from birdlens.sources.tables import read_table
 
 
+START = 32  # characters of a text that its splitter holds
+
+
 def _runs(docs: DataFrame, id_col: str, text_col: str, keep: str) -> DataFrame:
     """Each row as struct ``row`` with what its run of equal texts says.
 
@@ -40,11 +45,13 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, keep: str) -> DataFrame:
                         lower_ascii(text).alias("norm"), F.xxhash64(F.lower(text)).alias("hot_key"))
             .join(F.broadcast(hot), "hot_key", "left")   # at most one row per partition
             .withColumn("runs", F.coalesce("hot_runs", F.lit(1)))
-            .withColumn("salt", F.pmod(F.xxhash64("id"), F.col("runs"))))
+            .withColumn("salt", F.pmod(F.xxhash64("id"), F.col("runs")))
+            .withColumn("start", F.left("norm", F.lit(START)))
+            .withColumn("rest", F.xxhash64("norm")))
     order = F.col("id").desc_nulls_last() if keep == "largest" else F.col("id").asc_nulls_last()
-    run = Window.partitionBy("norm", "salt").orderBy(order)
+    run = Window.partitionBy("start", "rest", "norm", "salt").orderBy(order)
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (rows.repartitionByRange(parts, "norm", "salt")
+    return (rows.repartitionByRange(parts, "start", "rest", "salt")
             .select("row", "id", "runs", F.sha2("norm", 256).alias("sha"),
                     F.first("id").over(whole).alias("run_keep"),
                     F.count(F.lit(1)).over(whole).alias("run_size"),
