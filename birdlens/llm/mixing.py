@@ -143,3 +143,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Words that a 5:2:1 mix takes from each of the ``documents``."""
     return mix_sources(read_table(spark, base, "documents"))
+
+
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+    """``docs`` with every row as many times as the mix takes it.
+
+    Rows that share an id are taken alike, as often as the one taken most.
+    """
+    copies = (mix_sources(docs, id_col, text_col, source_col, weights, max_copies, seed)
+              .groupBy(F.col(id_col).alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
+              .filter("mixed_copies > 0"))
+    return (docs.join(copies, F.col(id_col) == F.col("mixed_id"))
+            .withColumn("mixed_id", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(*docs.columns))
