@@ -43,6 +43,7 @@ SKETCH = 64      # retained values
 INDEXED = 16     # of them in the inverted lists
 FREQUENT = 200   # documents that make a value frequent
 BLOCK = 500      # documents compared at once in a frequent list
+BROADCAST_IDS = 2_000_000   # 16 MB of ids
 LEEWAY = 0.18    # four standard deviations of an estimate from SKETCH values at most
 
 
@@ -208,6 +209,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # exact similarities
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(frequent.select("id")).distinct()
+    wanted = stored(wanted, "wanted")
+    if wanted.count() <= BROADCAST_IDS:      # else both sides are shuffled
+        wanted = F.broadcast(wanted)
     sets = stored(_full_sets(docs.join(wanted, "id", "left_semi"), width), "sets")
     links = stored(_exact_links(pairs, sets, percent), "links")
     for first_pass in (True, False):

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEEP_WORDS = 500_000   # words whose ids a worker holds before it starts afresh
+KEEP_WORDS = 1_000_000   # words whose ids a worker holds before it starts afresh
 KEEP_LENGTH = 40       # longer pieces are encoded each time
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"

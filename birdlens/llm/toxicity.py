@@ -5,7 +5,7 @@ therefore minimises the non-negative positive-unlabelled risk: unlabelled texts
 count as clean, the share of toxic ones among them is taken out again with the
 class prior, and the corrected clean part may not fall below zero.
 
-A text is described by the five-byte letter groups that occur in it.  Those that
+A text is described by the groups of five and eight bytes that occur in it.  Those that
 tell toxic from unlabelled texts best are found on a bounded sample and weighted
 by a logistic classifier; every text is then scored whole.
 
@@ -30,9 +30,9 @@ from birdlens.llm.letter_grams import grams
 from birdlens.llm.tokenize import small_batches
 from birdlens.sources.tables import read_table
 
-GRAM = 5
-TOXIC_SAMPLE = 2000       # confirmed toxic texts to learn from, about
-UNLABELLED_SAMPLE = 4000  # unlabelled texts, about
+GRAMS = (5, 8)            # a word's beginning, and nearly all of it
+TOXIC_SAMPLE = 1500       # confirmed toxic texts to learn from, about
+UNLABELLED_SAMPLE = 3000  # unlabelled texts, about
 FEATURES = 1200
 
 
@@ -43,8 +43,9 @@ class Model(NamedTuple):
 
 
 def _present(texts: pa.Array) -> list[np.ndarray]:
-    codes, ends = grams(texts, GRAM)
-    return [np.unique(codes[a:b]) for a, b in zip(ends, ends[1:])]
+    found = [grams(texts, n) for n in GRAMS]
+    return [np.unique(np.concatenate([codes[ends[i]:ends[i + 1]] for codes, ends in found]))
+            for i in range(len(texts))]
 
 
 def _telling_groups(toxic: list[np.ndarray], other: list[np.ndarray], prior: float) -> np.ndarray:
@@ -125,8 +126,7 @@ def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_col: str = "doc_
         return Model(np.zeros(1, np.uint32), np.zeros(1), -np.inf)
     x, y = _matrix(toxic, codes), _matrix(other, codes)
     weights, bias = _minimise_risk(x, y, prior)
-    # score 0.5 lies half-way between a usual text and the mildest of the confirmed toxic ones
-    return Model(codes, weights, -(np.median(y @ weights) + np.quantile(x @ weights, 0.02)) / 2)
+    return Model(codes, weights, bias)
 
 
 def predict(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -139,12 +139,15 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", score_col: st
         maybe = np.zeros(1 << 20, bool)          # most groups are ruled out by their last 20 bits
         maybe[codes & 0xFFFFF] = True
         for batch in small_batches(batches, text_col):
-            found, ends = grams(batch.column(text_col), GRAM)
-            hits = np.flatnonzero(maybe[found & 0xFFFFF])
-            at = np.minimum(np.searchsorted(codes, found[hits]), len(codes) - 1)
-            real = codes[at] == found[hits]
-            text = np.searchsorted(ends, hits[real], side="right") - 1
-            once = np.unique(text * len(codes) + at[real])
+            present = []
+            for n in GRAMS:
+                found, ends = grams(batch.column(text_col), n)
+                hits = np.flatnonzero(maybe[found & 0xFFFFF])
+                at = np.minimum(np.searchsorted(codes, found[hits]), len(codes) - 1)
+                real = codes[at] == found[hits]
+                text = np.searchsorted(ends, hits[real], side="right") - 1
+                present.append(text * len(codes) + at[real])
+            once = np.unique(np.concatenate(present))
             margin = bias + np.bincount(once // len(codes), weights[once % len(codes)], minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in kept], pa.array(1 / (1 + np.exp(-np.clip(margin, -700, 700))))],
