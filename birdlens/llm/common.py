@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from birdlens.session import new_work_dir
 
@@ -33,3 +34,10 @@ def lower_ascii(text: Column) -> Column:
 def unit_hash(*cols: Column) -> Column:
     """A reproducible number in [0, 1) drawn from the values of ``cols``."""
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
+def extended_schema(df: DataFrame, columns: list[str], added: str) -> StructType:
+    """Schema of ``columns`` of ``df``, whatever their names, and the columns ``added`` (name, type; ...)."""
+    new = [pair.rsplit(" ", 1) for pair in added.split("; ")]
+    return StructType([*df.select(*[f"`{c}`" for c in columns]).schema.fields,
+                       *[StructField(name, StructType.fromDDL(f"x {kind}")["x"].dataType) for name, kind in new]])

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from birdlens.llm.common import unit_hash
+from birdlens.llm.common import extended_schema, unit_hash
 from birdlens.llm.letter_grams import grams, has_letter
 from birdlens.llm.tokenize import small_batches
 from birdlens.sources.tables import read_table
@@ -167,7 +167,7 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(lang, pa.string()),
                                               pa.array(sure, pa.float64())], names=[*kept, lang_col, score_col])
 
-    schema = ", ".join([*[f"`{n}` {t}" for n, t in docs.select(*kept).dtypes], f"{lang_col} string, {score_col} double"])
+    schema = extended_schema(docs, kept, f"{lang_col} string; {score_col} double")
     return docs.select(*kept).mapInArrow(score, schema)
 
 

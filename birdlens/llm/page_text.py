@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birdlens.llm.common import extended_schema
 from birdlens.llm.tokenize import small_batches
 from birdlens.sources.tables import read_table
 
@@ -195,7 +196,7 @@ def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
                 [*[batch.column(c) for c in others], pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], names=[*others, "text", "n_chars"])
 
-    schema = ", ".join([*[f"`{n}` {t}" for n, t in pages.select(*others).dtypes], "text string, n_chars long"])
+    schema = extended_schema(pages, others, "text string; n_chars bigint")
     return pages.select(*others, F.col(html_col)).mapInArrow(extract, schema)
 
 

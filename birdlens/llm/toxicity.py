@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from birdlens.llm.common import unit_hash
+from birdlens.llm.common import extended_schema, unit_hash
 from birdlens.llm.language import fold
 from birdlens.llm.letter_grams import grams
 from birdlens.llm.tokenize import small_batches
@@ -153,7 +153,7 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", score_col: st
                 [*[batch.column(c) for c in kept], pa.array(1 / (1 + np.exp(-np.clip(margin, -700, 700))))],
                 names=[*kept, score_col])
 
-    schema = ", ".join([*[f"`{n}` {t}" for n, t in docs.select(*kept).dtypes], f"{score_col} double"])
+    schema = extended_schema(docs, kept, f"{score_col} double")
     return docs.select(*kept).mapInArrow(score, schema)
 
 
