@@ -74,7 +74,7 @@ def _matrix(texts: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
     return x
 
 
-def _minimise_risk(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = 1500,
+def _minimise_risk(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = 600,
                    rate: float = 0.05, shrink: float = 0.2) -> tuple[np.ndarray, float]:
     """Logistic weights under the non-negative positive-unlabelled risk (Adam steps)."""
     x = np.hstack([np.vstack([toxic, other]), np.ones((len(toxic) + len(other), 1), np.float32)])
@@ -83,7 +83,7 @@ def _minimise_risk(toxic: np.ndarray, other: np.ndarray, prior: float, steps: in
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
-        g = x @ w
+        g = x @ w.astype(np.float32)       # the matrix stays in single precision
         says_toxic = 1 / (1 + np.exp(-np.clip(g, -50, 50)))
         clean_loss = np.logaddexp(0, g)          # loss of calling a text clean
         clean_risk = clean_loss[u].mean() - prior * clean_loss[p].mean()
@@ -94,7 +94,7 @@ def _minimise_risk(toxic: np.ndarray, other: np.ndarray, prior: float, steps: in
         else:                                    # over-fitted: step back from the clean part
             slope[p] = prior * says_toxic[p] / len(toxic)
             slope[u] = -says_toxic[u] / len(other)
-        step = slope @ x + shrink / len(toxic) * w
+        step = slope.astype(np.float32) @ x + shrink / len(toxic) * w
         mean, square = 0.9 * mean + 0.1 * step, 0.999 * square + 0.001 * step ** 2
         w -= rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.999 ** t)) + 1e-8)
     return w[:-1], float(w[-1])
