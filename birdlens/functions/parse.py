@@ -12,10 +12,11 @@ reason a line is rejected):
 
 1. ``not_utf8``      the bytes are not UTF-8 (binary input only)
 2. ``not_json``      not exactly one JSON object (JSON white space around it is
-                     fine, a byte-order mark is not)
+                     fine, a byte-order mark is not); an object that repeats a
+                     key is ambiguous and refused too
 3. ``id_str``        ``id_str`` is missing, null or not a string
 4. ``text``          ``text`` is missing, null or not a string
-5. ``retweet_count`` not a number, or its truncation does not fit an INT
+5. ``retweet_count`` not a number (any size; stored as the nearest INT)
 6. ``place``         the ``place`` key is absent (``null`` is allowed)
 7. ``place_country`` a non-null ``place`` has no ``country`` key
 8. ``geo``           the ``geo`` key is absent (``null`` is allowed)
@@ -39,8 +40,8 @@ INT_MAX = 2147483647
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _CREATED_AT = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} [0-9]{2} "
                r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$")
-# The first character after JSON white space (space, tab, CR, LF).
-_FIRST_CHAR = r"^[ \t\r\n]*([\s\S])"
+# An opening brace after JSON white space (space, tab, CR, LF).
+_OPENS_OBJECT = r"^[ \t\r\n]*\{"
 
 
 def _node(v: Column, path: str) -> Column:
@@ -65,54 +66,38 @@ def _is_array(type_col: Column) -> Column:
     return F.coalesce(type_col.startswith("ARRAY"), F.lit(False))
 
 
-def looks_like_object(text: Column) -> Column:
-    """First and last non-white-space characters are the braces of one object.
+def parse_object(text: Column) -> Column:
+    """Parse a text that is exactly one JSON object into a VARIANT, NULL otherwise.
 
-    ``try_parse_json`` accepts trailing content after a complete value, so a
-    line such as ``{...} junk`` is refused here.
+    ``try_parse_json`` ignores whatever follows a complete value.  So the text is
+    parsed as the first of two array elements, the second being a hash of the
+    text: only a text that is one whole value leaves the hash in second place.
     """
-    first = F.regexp_extract(text, _FIRST_CHAR, 1)
-    last = F.regexp_extract(F.reverse(text), _FIRST_CHAR, 1)
-    return (first == F.lit("{")) & (last == F.lit("}"))
-
-
-def parse_variant(text: Column) -> Column:
-    """Parse a JSON text into a VARIANT, NULL when it is not JSON."""
-    return F.try_parse_json(text)
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    # transform binds the parsed pair, so the text is parsed once
+    checked = F.transform(F.array(pair), lambda v: F.when(
+        text.rlike(_OPENS_OBJECT) & (F.try_variant_get(v, "$[1]", "string") == mark), _node(v, "$[0]")))
+    return checked[0]
 
 
 def created_at_utc(created_at: Column) -> Column:
     """Parse ``EEE MMM dd HH:mm:ss Z yyyy`` to a UTC instant (month in any case).
 
-    Spark refuses ``EEE`` when parsing, so the weekday is skipped here and
-    checked separately by :func:`created_at_valid`.
+    Spark refuses ``EEE`` when parsing, so the weekday is skipped here; the
+    validity rules check it against the date as written, in the writer's offset.
     """
     month = F.initcap(F.lower(F.substring(created_at, 5, 3)))
     rest = F.substring(created_at, 8, 24)
     return F.try_to_timestamp(F.concat(month, rest), F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
-def created_at_valid(created_at: Column) -> Column:
-    """True when the text has the exact layout, parses, and names the right weekday.
-
-    The weekday belongs to the date as written, in the writer's own offset.
-    """
-    month = F.initcap(F.lower(F.substring(created_at, 5, 3)))
-    local_day = F.try_to_date(
-        F.concat(month, F.substring(created_at, 8, 3), F.lit(" "), F.substring(created_at, 27, 4)),
-        "MMM dd yyyy")
-    weekday_ok = F.date_format(local_day, "EEE") == F.substring(created_at, 1, 3)
-    return F.coalesce(
-        created_at.rlike(_CREATED_AT) & created_at_utc(created_at).isNotNull() & weekday_ok,
-        F.lit(False))
-
-
 def _facts(text: Column, v: Column, binary: bool) -> dict[str, Column]:
     """Every JSON fact the rules and fields need, each looked up once."""
     created = F.try_variant_get(v, "$.created_at", "string")
     month = F.initcap(F.lower(F.substring(created, 5, 3)))
     facts = {
-        "_object": v.isNotNull() & F.coalesce(looks_like_object(text), F.lit(False)),
+        "_object": v.isNotNull(),
         "_t_id": _json_type(v, "$.id_str"),
         "_t_text": _json_type(v, "$.text"),
         "_t_rt": _json_type(v, "$.retweet_count"),
@@ -139,7 +124,6 @@ def _facts(text: Column, v: Column, binary: bool) -> dict[str, Column]:
 
 def _reason(f: dict[str, Column]) -> Column:
     """The first broken rule, from the facts of :func:`_facts` (as expressions or columns)."""
-    rt = f["_rt"]
     created = f["_created"]
     created_ok = F.coalesce(
         _is(f["_t_created"], "STRING") & created.rlike(_CREATED_AT) & f["_created_utc"].isNotNull()
@@ -151,9 +135,7 @@ def _reason(f: dict[str, Column]) -> Column:
         (~f["_object"], "not_json"),
         (~_is(f["_t_id"], "STRING"), "id_str"),
         (~_is(f["_t_text"], "STRING"), "text"),
-        (~_is_numeric(f["_t_rt"])
-         | ~F.coalesce((rt > F.lit(INT_MIN - 1.0)) & (rt < F.lit(INT_MAX + 1.0)), F.lit(False)),
-         "retweet_count"),
+        (~_is_numeric(f["_t_rt"]), "retweet_count"),
         (f["_t_place"].isNull(), "place"),
         (~_is(f["_t_place"], "VOID") & f["_no_country"], "place_country"),
         (f["_t_geo"].isNull(), "geo"),
@@ -169,11 +151,6 @@ def _reason(f: dict[str, Column]) -> Column:
     return expr
 
 
-def reject_reason(text: Column, v: Column, binary: Column | None = None) -> Column:
-    """Name of the first broken validity rule, or NULL for a valid tweet."""
-    return _reason(_facts(text, v, binary is not None))
-
-
 def _entity_list(v: Column, path: str, field: str) -> Column:
     items = F.try_variant_get(v, path, f"array<struct<{field}: string>>")
     return F.coalesce(items.getField(field), F.array().cast("array<string>"))
@@ -181,11 +158,12 @@ def _entity_list(v: Column, path: str, field: str) -> Column:
 
 def extract_core(v: Column, retweet: Column | None = None) -> list[Column]:
     """``_id`` (the exact ``id_str``), ``fullText`` (plain ``text``) and ``retweetCount``
-    (``retweet_count`` truncated toward zero)."""
+    (``retweet_count`` truncated toward zero, beyond INT the nearest INT)."""
     rt = retweet if retweet is not None else F.try_variant_get(v, "$.retweet_count", "double")
     return [F.try_variant_get(v, "$.id_str", "string").alias("_id"),
             F.try_variant_get(v, "$.text", "string").alias("fullText"),
-            rt.try_cast("int").alias("retweetCount")]
+            F.greatest(F.least(rt, F.lit(float(INT_MAX))), F.lit(float(INT_MIN))).cast("int")
+            .alias("retweetCount")]
 
 
 def extract_place(v: Column) -> list[Column]:
@@ -251,11 +229,6 @@ def tweet_columns(v: Column, entities: bool = False,
     return cols
 
 
-def unscored() -> Column:
-    """A null sentiment: stored tweets start unscored."""
-    return F.lit(None).cast("int").alias("sentiment")
-
-
 def parse_tweets(df: DataFrame, value: str = "value", keep: list[str] | None = None,
                  entities: bool = False, binary: bool = False,
                  keep_value: bool = False) -> DataFrame:
@@ -271,7 +244,7 @@ def parse_tweets(df: DataFrame, value: str = "value", keep: list[str] | None = N
     keep = [c for c in (keep or []) if c != value]
     text = F.col(value).cast("string") if binary else F.col(value)
     staged = df.select(*keep, text.alias("_text"),
-                       F.explode(F.array(parse_variant(text))).alias("_v"))
+                       F.explode(F.array(parse_object(text))).alias("_v"))
     v = F.col("_v")
     facts = _facts(F.col("_text"), v, binary)
     # The lookups come out of a second generator, so each is computed once per

@@ -8,8 +8,8 @@ all-white-space text (no sentences) gets 0, so a null label always means "not
 scored yet".
 
 The default scorer is a word list: each token has a weight from -2 to 2, a
-weight flips sign when one of the three tokens before it is a negator, the
-weights of a sentence are summed, clamped to [-2, 2] and shifted by 2.  It is
+weight flips sign when the nearest word before it, articles and words of degree
+aside, is a negator ("not a very good day"), the weights of a sentence are summed, clamped to [-2, 2] and shifted by 2.  It is
 written with higher-order functions (``transform``, ``aggregate``) over a
 literal map, so it runs in Spark's generated code with no Python worker.
 Callers with a real model pass ``scorer=model_scorer(predict)``, which runs
@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 # A sentence: a run of text up to and including its terminators.
 SENTENCE = r"[^.!?\n\r]+[.!?]*"
-# A token: letters, digits, underscore and apostrophes.
-TOKEN = r"[\p{L}\p{N}_']+"
+# A token: letters, digits, underscore and apostrophes (straight or curly).
+TOKEN = r"[\p{L}\p{N}_'’]+"
 
 # Word weights of the default scorer, strongest first (our own list).
 LEXICON = {
@@ -49,13 +49,15 @@ LEXICON = {
     "disgusting": -2, "useless": -2, "pathetic": -2, "disaster": -2,
 }
 
-# Tokens that flip the weight of the next three tokens (our own list).
+# Words that flip the weight of the word they stand before (our own list).
 NEGATORS = (
     "not", "no", "never", "none", "nobody", "nothing", "neither", "nor", "without", "cannot",
     "don't", "doesn't", "didn't", "isn't", "aren't", "wasn't", "weren't", "won't", "can't",
     "couldn't", "shouldn't", "wouldn't", "hardly",
 )
-NEGATION_WINDOW = 3
+# Articles and words of degree, which may stand between a negator and its word (our own list).
+BETWEEN = ("a", "an", "the", "so", "very", "really", "too", "that", "all", "quite", "such", "much",
+           "particularly", "exactly")
 
 Scorer = Callable[[Column], Column]
 
@@ -77,26 +79,29 @@ def _lexicon_map() -> Column:
     return F.create_map(*args)
 
 
-def lexicon_class(tokens: Column) -> Column:
-    """Class 0..4 of one sentence (an array of tokens) under the word list."""
+def _lowered_class(words: Column) -> Column:
+    """Class of one sentence whose tokens are in lower case, in one pass over them.
+
+    The state is the sum so far and whether a negator is waiting for its word.
+    """
     lex = _lexicon_map()
-    negators = F.array(*[F.lit(n) for n in NEGATORS])
-    lowered = F.transform(tokens, lambda t: F.lower(t))
 
-    def weight(tok: Column, i: Column) -> Column:
-        base = F.coalesce(F.try_element_at(lex, tok), F.lit(0))
-        window = F.slice(lowered, F.greatest(i - (NEGATION_WINDOW - 1), F.lit(1)),
-                         F.least(i, F.lit(NEGATION_WINDOW)))
-        negated = F.exists(window, lambda w: F.array_contains(negators, w))
-        return F.when(negated, -base).otherwise(base)
+    def step(state: Column, word: Column) -> Column:
+        weight = F.coalesce(F.try_element_at(lex, word), F.lit(0))
+        total = state["total"] + F.when(state["negated"], -weight).otherwise(weight)
+        negated = F.when(word.isin(*BETWEEN), state["negated"]).otherwise(word.isin(*NEGATORS))
+        return F.struct(total.alias("total"), negated.alias("negated"))
 
-    total = F.aggregate(F.transform(lowered, weight), F.lit(0), lambda acc, x: acc + x)
-    return F.least(F.greatest(total, F.lit(-2)), F.lit(2)) + F.lit(2)
+    start = F.struct(F.lit(0).alias("total"), F.lit(False).alias("negated"))
+    return F.aggregate(words, start, step, lambda state: F.least(
+        F.greatest(state["total"], F.lit(-2)), F.lit(2)) + F.lit(2))
 
 
 def lexicon_scorer(sentences: Column) -> Column:
     """``array<int>``: the word-list class of every sentence."""
-    return F.transform(sentences, lexicon_class)
+    lowered = F.transform(sentences, lambda s: F.transform(
+        s, lambda t: F.translate(F.lower(t), "’", "'")))
+    return F.transform(lowered, _lowered_class)
 
 
 def score_sentences(sentences: Column, scorer: Scorer | None = None) -> Column:

@@ -184,9 +184,7 @@ SELECT *,
     WHEN json_type(s, '$.id_str') IS DISTINCT FROM 'VARCHAR' THEN 'id_str'
     WHEN json_type(s, '$.text') IS DISTINCT FROM 'VARCHAR' THEN 'text'
     WHEN json_type(s, '$.retweet_count') NOT IN {_NUMERIC}
-      OR json_type(s, '$.retweet_count') IS NULL
-      OR NOT (trunc(CAST(json_extract(s, '$.retweet_count') AS DOUBLE)) BETWEEN -2147483648 AND 2147483647)
-      THEN 'retweet_count'
+      OR json_type(s, '$.retweet_count') IS NULL THEN 'retweet_count'
     WHEN json_type(s, '$.place') IS NULL THEN 'place'
     WHEN json_type(s, '$.place') <> 'NULL' AND json_type(s, '$.place.country') IS NULL THEN 'place_country'
     WHEN json_type(s, '$.geo') IS NULL THEN 'geo'
@@ -223,7 +221,8 @@ FIELDS_SQL = """
   coalesce(json_extract_string(s, '$.place.country_code'), '') AS countryCode,
   coalesce(json_extract_string(s, '$.place.place_type'), '') AS placeType,
   coalesce(json_extract_string(s, '$.place.name'), '') AS placeName,
-  CAST(trunc(CAST(json_extract(s, '$.retweet_count') AS DOUBLE)) AS INTEGER) AS retweetCount,
+  CAST(greatest(least(trunc(CAST(json_extract(s, '$.retweet_count') AS DOUBLE)), 2147483647), -2147483648)
+       AS INTEGER) AS retweetCount,
   CAST(NULL AS INTEGER) AS sentiment
 """
 

@@ -30,6 +30,11 @@ INVALID = [
     ("   ", "not_json"),
     ("﻿" + GOLDEN_LINES[0], "not_json"),
     (GOLDEN_LINES[0] + " trailing", "not_json"),
+    (GOLDEN_LINES[0] + " junk}", "not_json"),
+    (GOLDEN_LINES[0] + GOLDEN_LINES[0], "not_json"),
+    (GOLDEN_LINES[0] + "," + GOLDEN_LINES[0], "not_json"),
+    (GOLDEN_LINES[0] + "]", "not_json"),
+    (variant('"id":1,', '"id":1,"id":1,'), "not_json"),
     ("[1, 2]", "not_json"),
     (variant('"id_str":"1",', ''), "id_str"),
     (variant('"id_str":"1"', '"id_str":null'), "id_str"),
@@ -37,7 +42,6 @@ INVALID = [
     (variant('"text":"I love Spark!",', ''), "text"),
     (variant('"text":"I love Spark!"', '"text":null'), "text"),
     (variant('"retweet_count":3', '"retweet_count":"100+"'), "retweet_count"),
-    (variant('"retweet_count":3', '"retweet_count":3000000000'), "retweet_count"),
     (variant('"place":{"country":"United Kingdom","country_code":"GB","place_type":"city","name":"London"},', ''), "place"),
     (variant('"country":"United Kingdom",', ''), "place_country"),
     (variant('"geo":{"coordinates":[51.5,-0.25]},', ''), "geo"),
@@ -51,6 +55,8 @@ INVALID = [
 VALID_EDGES = [
     (variant('"Sat Jan 06', '"Sat JAN 06'), "createdAtUTC", "2024-01-06 23:30:00"),
     (variant('"retweet_count":3', '"retweet_count":-2.9'), "retweetCount", -2),
+    (variant('"retweet_count":3', '"retweet_count":3000000000'), "retweetCount", 2147483647),
+    (variant('"retweet_count":3', '"retweet_count":-1e300'), "retweetCount", -2147483648),
     ("  " + GOLDEN_LINES[0] + "\r", "_id", "1"),
     (variant('"coordinates":[51.5,-0.25]', '"coordinates":[0,0]'), "latitude", 0.0),
 ]

@@ -90,10 +90,12 @@ def test_record_survivor_is_smallest_timestamp_partition_offset(spark):
 
 
 def test_publish_keys_keep_all_digits(spark):
-    odd = ['{"id":12.5}', '{"id":"7"}', "not json", '{"x":1}', '{"id":123456789012345678901}']
+    odd = ['{"id":12.5}', '{"id":"7"}', "not json", '{"x":1}', '{"id":123456789012345678901}',
+           '{"id":12.0}', '{"id":12} junk', '{"id":12}{"id":12}', ' {"id":12} ']
     keys = [r["key"] for r in publish_records(lines_df(spark, GOLDEN_LINES + odd), ["line_no"])
             .orderBy("line_no").collect()]
-    assert keys == ["1", "2", "3", "4", "1", BIG, None, None, None, None, "123456789012345678901"]
+    assert keys == ["1", "2", "3", "4", "1", BIG, None, None, None, None, "123456789012345678901",
+                    None, None, None, "12"]
 
 
 def test_json_is_parsed_once_per_row(spark):

@@ -29,11 +29,30 @@ def test_max_class_then_label(spark, classes, label):
     assert got == label
 
 
-def test_lexicon_class_negation_and_clamp(spark):
-    df = spark.createDataFrame([(["not", "good"],), (["love", "love", "love"],), (["no", "a", "b", "bad"],),
-                                (["no", "a", "b", "c", "bad"],)], "t array<string>")
-    got = [r["c"] for r in df.select(S.lexicon_class(F.col("t")).alias("c")).collect()]
-    assert got == [1, 4, 3, 1]
+def test_lexicon_negation_and_clamp(spark):
+    sentences = [["not", "good"], ["love", "love", "love"], ["no", "a", "very", "bad"], ["no", "b", "bad"]]
+    df = spark.createDataFrame([(sentences,)], "t array<array<string>>")
+    assert df.select(S.lexicon_scorer(F.col("t")).alias("c")).first()["c"] == [1, 4, 3, 1]
+
+
+def test_a_negator_flips_only_its_own_word(spark):
+    # made-up texts
+    positive = ["I can't wait, love it!", "No doubt the best coffee ever", "never been so happy"]
+    negative = ["not good", "I don’t like this", "This isn't a very good day"]
+    assert labels(spark, positive + negative) == [1, 1, 1, -1, -1, -1]
+
+
+def test_scoring_time_grows_with_the_text_not_its_square(spark):
+    import time
+
+    def seconds(words):
+        df = spark.range(0, 400, 1, 4).select(F.concat(F.repeat(F.lit("plain words "), words), "id").alias("t"))
+        start = time.monotonic()
+        df.select(F.sum(S.sentiment_label(F.col("t")))).collect()
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(4000) < 40 * max(seconds(400), 0.25)
 
 
 def test_model_scorer_runs_in_arrow_batches(spark):
