@@ -6,20 +6,20 @@ of the nine units, and the trimmed keyword, unless blank, compiles as a
 regular expression.
 
 Many requests repeat the same (metric, keyword, unit).  Instead of running
-one query per distinct request, the distinct requests become a numbered list
-of keys and every tweet is tested against all keys in a single scan: one
-``rlike`` per key with a literal pattern (compiled once per task), collected
-into an array of the key numbers it matches.  The array is exploded and
-counted per (key, bucket) or (key, country) with a partial aggregation.  The
-key list is brought to the driver to build those expressions; its length is
-checked against ``max_keys`` and larger lists are answered in several passes,
-so no key is dropped.
+one query per distinct request, up to ``MAX_KEYS_PER_PASS`` distinct keys are
+taken at a time and every tweet is tested against all of them in a single scan:
+one ``rlike`` per keyword with a literal pattern (compiled once per task),
+collected into an array of the key numbers it matches.  The array is exploded
+and counted per (key, bucket) or (key, country) with a partial aggregation.
+Each pass writes its answers before the next one starts, so neither the plan
+nor the driver ever holds more than one pass of keys, and no key is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +28,9 @@ from birdlens.functions.keywords import (is_valid_regex_col, tag_pattern, text_p
                                          trim_keyword_col)
 from birdlens.functions.timebucket import UNITS, DEFAULT_UNIT, time_bucket
 from birdlens.operators.current import current_tweets
-from birdlens.operators.filters import filter_has_country
+from birdlens.operators.filters import filter_geotagged, filter_has_country
 from birdlens.operators.metrics import COUNTRY_METRICS, METRICS, TAG_METRICS, TREND_METRICS
+from birdlens.session import new_work_dir
 
 MAX_KEYS_PER_PASS = 512
 STATUSES = ("ok", "unknown_metric", "bad_unit", "bad_keyword")
@@ -60,17 +61,46 @@ def validate_requests(requests: DataFrame) -> DataFrame:
                          "keyword_used", "metric")
 
 
-def request_keys(validated: DataFrame, metrics: Sequence[str], with_unit: bool) -> list[tuple]:
-    """Distinct valid (metric, keyword_used[, unit_used]) of the requests, sorted."""
-    cols = ["metric", "keyword_used"] + (["unit_used"] if with_unit else [])
-    keys = (validated.where((F.col("status") == "ok") & F.col("metric").isin(*metrics))
-            .select(*cols).distinct())
-    rows = [tuple(r) for r in keys.collect()]
-    return sorted(rows, key=lambda r: tuple("" if x is None else x for x in r))
+def with_answer(validated: DataFrame) -> DataFrame:
+    """Add ``unit_key`` (the unit, for trend metrics only) and ``answer``.
 
+    ``answer`` names what a valid request asks for, as the JSON array
+    ``[metric, keyword, unit]``; equal requests have equal names.  It is null for
+    an invalid request.
+    """
+    unit = F.when(F.col("metric").isin(*TREND_METRICS), F.col("unit_used"))
+    name = F.to_json(F.array(F.col("metric"), F.col("keyword_used"), unit))
+    return validated.select("*", unit.alias("unit_key"),
+                            F.when(F.col("status") == "ok", name).alias("answer"))
+
+
+def _passes(keys: DataFrame, size: int) -> Iterator[list[tuple]]:
+    """(answer, metric, keyword, unit) of ``keys`` in order of ``answer``, ``size`` at a time."""
+    rest = keys
+    while rows := rest.orderBy("answer").limit(size).collect():
+        yield [tuple(r) for r in rows]
+        rest = keys.where(F.col("answer") > F.lit(rows[-1]["answer"]))
+
+
+def answer_in_passes(validated: DataFrame, metrics: Sequence[str], schema: str,
+                     write: Callable[[list[tuple], str], None],
+                     max_keys: int = MAX_KEYS_PER_PASS) -> DataFrame:
+    """Answer every distinct valid request for one of ``metrics``.
 
-def _chunks(keys: list[tuple], size: int) -> list[list[tuple]]:
-    return [keys[i:i + size] for i in range(0, len(keys), size)] or [[]]
+    ``write(keys, path)`` writes the answers of one pass to ``path``, its keys being
+    (metric, keyword, unit) tuples.  Returns all that was written, with ``schema``.
+    """
+    spark = validated.sparkSession
+    work = new_work_dir(spark, "requests")
+    wanted = with_answer(validated).where((F.col("status") == "ok") & F.col("metric").isin(*metrics))
+    (wanted.select("answer", "metric", "keyword_used", "unit_key").distinct()
+     .write.parquet(f"{work}/keys"))
+    done = 0
+    for done, rows in enumerate(_passes(spark.read.parquet(f"{work}/keys"), max_keys), start=1):
+        write([r[1:] for r in rows], f"{work}/answers/pass={done}")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/answers").drop("pass")
 
 
 def _hit_array(exprs: list[tuple[int, Column]]) -> Column:
@@ -136,141 +166,67 @@ def _key_table(spark: SparkSession, keys: list[tuple], names: list[str]) -> Data
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
-def trend_matrix(store: DataFrame, patches: DataFrame, keys: list[tuple],
-                 max_keys: int = MAX_KEYS_PER_PASS) -> DataFrame:
-    """``metric, keyword, unit, time, count`` for each (metric, keyword, unit) key."""
-    spark = store.sparkSession
-    out = None
-    for chunk in _chunks(keys, max_keys):
-        hits = _key_hits(store, patches, chunk, ["createdAtUTC"])
-        exploded = hits.select("createdAtUTC", F.explode("keys_hit").alias("key"))
-        units = F.array(*[F.lit(k[2]) for k in chunk]) if chunk else F.array().cast("array<string>")
-        unit = F.element_at(units, F.col("key") + 1)
-        by_unit = {u: time_bucket(F.col("createdAtUTC"), u) for u in sorted({k[2] for k in chunk})}
-        bucket = F.lit(None).cast("timestamp")
-        for u, expr in by_unit.items():
-            bucket = F.when(unit == F.lit(u), expr).otherwise(bucket)
-        counts = exploded.groupBy("key", bucket.alias("time")).agg(F.count(F.lit(1)).alias("count"))
-        named = counts.join(F.broadcast(_key_table(spark, chunk, ["metric", "keyword", "unit"])), "key")
-        part = named.select("metric", "keyword", "unit", "time", "count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def country_matrix(store: DataFrame, patches: DataFrame, keys: list[tuple],
-                   max_keys: int = MAX_KEYS_PER_PASS) -> DataFrame:
-    """``metric, keyword, country, count`` for each (metric, keyword) key."""
-    spark = store.sparkSession
-    out = None
-    for chunk in _chunks(keys, max_keys):
-        hits = filter_has_country(_key_hits(store, patches, chunk, ["country"]))
-        exploded = hits.select("country", F.explode("keys_hit").alias("key"))
-        counts = exploded.groupBy("key", "country").agg(F.count(F.lit(1)).alias("count"))
-        named = counts.join(F.broadcast(_key_table(spark, chunk, ["metric", "keyword"])), "key")
-        part = named.select("metric", "keyword", "country", "count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-__all__ = ["validate_requests", "request_keys", "trend_matrix", "country_matrix",
-           "TREND_METRICS", "COUNTRY_METRICS", "STATUSES"]
-
-
-ROWS_PER_PART = 10_000
-
-
-def _answer_rows(store: DataFrame, patches: DataFrame, keys: list[tuple]) -> DataFrame | None:
-    """``key, sort_key, json`` rows: each key's metric rows as JSON objects.
-
-    All keys are tested in one merged scan of the store; that one view (one
-    row per tweet with the numbers of the keys it matches) is persisted and
-    feeds the trend, by-country and row-level answers.
-    """
-    from pyspark import StorageLevel
-
-    from birdlens.operators.filters import filter_geotagged
-    if not keys:
-        return None
-    opts = {"ignoreNullFields": "false"}
-    kinds = {i: k[0] for i, k in enumerate(keys)}
-
-    def of(metrics) -> list[int]:
-        return [i for i, m in kinds.items() if m in metrics]
-
-    hits = _key_hits(store, patches, keys, ["_id", "createdAtUTC", "country", "sentiment",
-                                            "latitude", "longitude"])
-    hits = hits.where(F.size("keys_hit") > 0).persist(StorageLevel.MEMORY_AND_DISK)
-    ex = hits.select("_id", "createdAtUTC", "country", "sentiment", "latitude", "longitude",
-                     F.explode("keys_hit").alias("key"))
-    parts = []
-    trend = of(TREND_METRICS)
-    if trend:
-        units = F.array(*[F.lit(k[2] if k[0] in TREND_METRICS else None).cast("string")
-                          for k in keys])
-        unit = F.element_at(units, F.col("key") + 1)
-        bucket = F.lit(None).cast("timestamp")
-        for u in sorted({keys[i][2] for i in trend}):
-            bucket = F.when(unit == F.lit(u), time_bucket(F.col("createdAtUTC"), u)).otherwise(bucket)
-        counts = (ex.where(F.col("key").isin(*trend))
-                  .groupBy("key", bucket.alias("time")).agg(F.count(F.lit(1)).alias("count")))
-        parts.append(counts.select("key", F.col("time").cast("string").alias("sort_key"),
-                                   F.to_json(F.struct("time", "count"), opts).alias("json")))
-    country = of(COUNTRY_METRICS)
-    if country:
-        counts = (filter_has_country(ex.where(F.col("key").isin(*country)))
-                  .groupBy("key", "country").agg(F.count(F.lit(1)).alias("count")))
-        parts.append(counts.select("key", F.col("country").alias("sort_key"),
-                                   F.to_json(F.struct("country", "count"), opts).alias("json")))
-    sentiment = of(("sentiment",))
-    if sentiment:
-        sent = ex.where(F.col("key").isin(*sentiment))
-        parts.append(sent.select("key", F.col("_id").alias("sort_key"),
-                                 F.to_json(F.struct("_id", "sentiment"), opts).alias("json")))
-    located = of(("locations",))
-    if located:
-        locs = filter_geotagged(ex.where(F.col("key").isin(*located)))
-        parts.append(locs.select("key", F.col("_id").alias("sort_key"),
-                                 F.to_json(F.struct("_id", "latitude", "longitude"), opts).alias("json")))
-    out = None
-    for p in parts:
-        out = p if out is None else out.unionByName(p)
-    return out
-
-
-def answers(store: DataFrame, patches: DataFrame, keys: list[tuple],
-            rows_per_part: int = ROWS_PER_PART, max_keys: int = MAX_KEYS_PER_PASS) -> DataFrame:
-    """``key, part, json``: each key's rows as JSON arrays of at most about ``rows_per_part``.
-
-    Rows are spread over ``ceil(n / rows_per_part)`` parts by a hash, so even a
-    key whose answer is every tweet never gathers into one task; within a part
-    rows are sorted (trend rows by time).  A key with no rows gets one empty
-    array.  Keys are answered ``max_keys`` at a time, one scan per chunk.
+def _trend_counts(exploded: DataFrame, keys: list[tuple]) -> DataFrame:
+    """``key, time, count`` of (createdAtUTC, key) rows, in each key's own unit."""
+    unit = F.element_at(F.array(*[F.lit(k[2]).cast("string") for k in keys]), F.col("key") + 1)
+    bucket = F.lit(None).cast("timestamp")
+    for u in sorted({k[2] for k in keys if k[2] is not None}):
+        bucket = F.when(unit == F.lit(u), time_bucket(F.col("createdAtUTC"), u)).otherwise(bucket)
+    return exploded.groupBy("key", bucket.alias("time")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def _country_counts(exploded: DataFrame) -> DataFrame:
+    """``key, country, count`` of (country, key) rows that name a country."""
+    return (filter_has_country(exploded).groupBy("key", "country")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def _named(rows: DataFrame, keys: list[tuple]) -> DataFrame:
+    """Add metric, keyword and unit of each key; one pass of keys is small enough to broadcast."""
+    table = _key_table(rows.sparkSession, keys, ["metric", "keyword", "unit"])
+    return rows.join(F.broadcast(table), "key")
+
+
+def trend_matrix(store: DataFrame, patches: DataFrame, keys: list[tuple]) -> DataFrame:
+    """``metric, keyword, unit, time, count`` for one pass of (metric, keyword, unit) keys."""
+    hits = _key_hits(store, patches, keys, ["createdAtUTC"])
+    exploded = hits.select("createdAtUTC", F.explode("keys_hit").alias("key"))
+    return _named(_trend_counts(exploded, keys), keys).select("metric", "keyword", "unit", "time", "count")
+
+
+def country_matrix(store: DataFrame, patches: DataFrame, keys: list[tuple]) -> DataFrame:
+    """``metric, keyword, country, count`` for one pass of (metric, keyword, None) keys."""
+    hits = _key_hits(store, patches, keys, ["country"])
+    exploded = hits.select("country", F.explode("keys_hit").alias("key"))
+    return _named(_country_counts(exploded), keys).select("metric", "keyword", "country", "count")
+
+
+def write_answers(store: DataFrame, patches: DataFrame, keys: list[tuple], path: str) -> None:
+    """Write ``answer, json`` for one pass of keys: a row for each row of each key's metric.
+
+    ``json`` is a JSON array holding that one row.  A key that matches nothing has no rows.  The
+    keys are tested in one merged scan, kept until all metrics have read it.
     """
-    spark = store.sparkSession
-    out = None
-    for start in range(0, max(len(keys), 1), max_keys):
-        chunk = keys[start:start + max_keys]
-        part = _answer_chunk(spark, store, patches, chunk, rows_per_part)
-        part = part.withColumn("key", F.col("key") + F.lit(start))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _answer_chunk(spark: SparkSession, store: DataFrame, patches: DataFrame, keys: list[tuple],
-                  rows_per_part: int) -> DataFrame:
-    key_table = _key_table(spark, keys, ["metric", "keyword", "unit"])
-    rows = _answer_rows(store, patches, keys)
-    if rows is None:
-        return key_table.select("key", F.lit(0).alias("part"), F.lit("[]").alias("json"))
-    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    n_parts = F.greatest(F.ceil(F.col("n") / F.lit(rows_per_part)), F.lit(1)).cast("long")
-    # one row per key of this chunk, so the broadcast is bounded by the chunk size
-    sized = rows.join(F.broadcast(sizes.select("key", n_parts.alias("parts"))), "key")
-    placed = sized.withColumn("part", F.pmod(F.xxhash64("json"), F.col("parts")).cast("int"))
-    grouped = placed.groupBy("key", "part").agg(
-        F.sort_array(F.collect_list(F.struct("sort_key", "json"))).alias("items"))
-    arrays = grouped.select("key", "part", F.concat(
-        F.lit("["), F.array_join(F.transform("items", lambda x: x["json"]), ","), F.lit("]")).alias("json"))
-    empty = key_table.join(sizes, "key", "left_anti").select(
-        "key", F.lit(0).alias("part"), F.lit("[]").alias("json"))
-    return arrays.unionByName(empty)
+    columns = ["_id", "createdAtUTC", "country", "sentiment", "latitude", "longitude"]
+    hits = _key_hits(store, patches, keys, columns).where(F.size("keys_hit") > 0)
+    hits = hits.persist(StorageLevel.MEMORY_AND_DISK)
+    exploded = hits.select(*columns, F.explode("keys_hit").alias("key"))
+
+    def of(metrics: Sequence[str]) -> DataFrame:
+        return exploded.where(F.col("key").isin([i for i, k in enumerate(keys) if k[0] in metrics]))
+
+    parts = [(_trend_counts(of(TREND_METRICS), keys), ["time", "count"]),
+             (_country_counts(of(COUNTRY_METRICS)), ["country", "count"]),
+             (of(["sentiment"]), ["_id", "sentiment"]),
+             (filter_geotagged(of(["locations"])), ["_id", "latitude", "longitude"])]
+    rows = None
+    for part, fields in parts:
+        item = F.to_json(F.array(F.struct(*fields)), {"ignoreNullFields": "false"})
+        part = part.select("key", item.alias("json"))
+        rows = part if rows is None else rows.unionByName(part)
+    try:
+        named = _named(rows, keys)
+        named.select(F.to_json(F.array("metric", "keyword", "unit")).alias("answer"), "json") \
+            .write.parquet(path)
+    finally:
+        hits.unpersist()

@@ -22,49 +22,36 @@ def request_status(spark: SparkSession, base: str) -> DataFrame:
     return validated(spark, base).select("request_id", "status", "unit_used", "keyword_used")
 
 
-def trend_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct valid trend request answered in one pass over the store."""
-    keys = R.request_keys(validated(spark, base), TREND_METRICS, with_unit=True)
+def trend_requests(spark: SparkSession, base: str, max_keys: int = R.MAX_KEYS_PER_PASS) -> DataFrame:
+    """Every distinct valid trend request answered, many per pass over the store."""
     store, patches = store_and_patches(spark, base)
-    return R.trend_matrix(store, patches, keys)
+    return R.answer_in_passes(
+        validated(spark, base), TREND_METRICS,
+        "metric string, keyword string, unit string, time timestamp, count bigint",
+        lambda keys, path: R.trend_matrix(store, patches, keys).write.parquet(path), max_keys)
 
 
-def country_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct valid by-country request answered in one pass over the store."""
-    keys = R.request_keys(validated(spark, base), COUNTRY_METRICS, with_unit=False)
+def country_requests(spark: SparkSession, base: str, max_keys: int = R.MAX_KEYS_PER_PASS) -> DataFrame:
+    """Every distinct valid by-country request answered, many per pass over the store."""
     store, patches = store_and_patches(spark, base)
-    return R.country_matrix(store, patches, keys)
+    return R.answer_in_passes(
+        validated(spark, base), COUNTRY_METRICS,
+        "metric string, keyword string, country string, count bigint",
+        lambda keys, path: R.country_matrix(store, patches, keys).write.parquet(path), max_keys)
 
 
 def serve(spark: SparkSession, base: str) -> DataFrame:
-    """Each logged request answered with its metric's rows as JSON arrays.
+    """Each logged request with the name of its answer, and each answer once.
 
-    ``request_id, metric, status, part, json``: a valid request gets one or
-    more parts whose arrays together hold the metric's rows; an invalid one
-    gets a single row with a null ``json``.  Requests repeating the same
-    (metric, keyword, unit) share one computed answer.
+    ``request_id, metric, status, answer, json``.  A request is one row with a null
+    ``json``; ``answer`` names what it asked for (null if it is invalid).  The rows of
+    that answer have the same ``answer``, a null ``request_id`` and one metric row each,
+    as a JSON array.  However often a request repeats, its answer is written once.
     """
-    v = validated(spark, base)
-    keyed = v.withColumn("unit_key", F.when(F.col("metric").isin(*TREND_METRICS),
-                                            F.col("unit_used")))
-    keys = R.request_keys(keyed.withColumn("unit_used", F.col("unit_key")), list(METRICS),
-                          with_unit=True)
+    requests = validated(spark, base)
     store, patches = store_and_patches(spark, base)
-    ans = R.answers(store, patches, keys)
-    table = spark.createDataFrame([(i, *k) for i, k in enumerate(keys)],
-                                  "key int, metric string, keyword string, unit string")
-    ok = keyed.where(F.col("status") == "ok").select(
-        "request_id", "metric", F.col("keyword_used").alias("keyword"),
-        F.col("unit_key").alias("unit"))
-    # The key list is already on the driver (it shapes the scan), so it is
-    # small enough to broadcast; requests may repeat one key very often.
-    ok = ok.join(F.broadcast(table), ok.metric.eqNullSafe(table.metric)
-                 & ok.keyword.eqNullSafe(table.keyword) & ok.unit.eqNullSafe(table.unit)) \
-           .select("request_id", ok.metric, "key")
-    # A hot key (the dashboard's repeated calls) is split by adaptive skew-join
-    # handling; each request still receives every part of its answer.
-    answered = ok.join(ans, "key").select("request_id", "metric", F.lit("ok").alias("status"),
-                                          "part", "json")
-    failed = v.where(F.col("status") != "ok").select(
-        "request_id", "metric", "status", F.lit(0).alias("part"), F.lit(None).cast("string").alias("json"))
-    return answered.unionByName(failed)
+    answers = R.answer_in_passes(requests, METRICS, "answer string, json string",
+                                 lambda keys, path: R.write_answers(store, patches, keys, path))
+    asked = R.with_answer(requests).select("request_id", "metric", "status", "answer",
+                                           F.lit(None).cast("string").alias("json"))
+    return asked.unionByName(answers, allowMissingColumns=True)

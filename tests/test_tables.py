@@ -106,28 +106,45 @@ def test_country_matrix_equals_one_query_per_request(spark, data_root):
         assert got == want, (metric, kw)
 
 
-def test_served_arrays_hold_the_metric_rows(spark, data_root):
+def test_small_passes_give_the_same_matrix(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    assert bag(R.country_requests(spark, base, max_keys=3).collect()) == \
+        bag(R.country_requests(spark, base).collect())
+
+
+def test_each_answer_is_served_once(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
-    served = R.serve(spark, base)
-    status = {r["request_id"]: r["status"] for r in R.request_status(spark, base).collect()}
-    assert {r["request_id"] for r in served.select("request_id").collect()} == set(status)
+    served = R.serve(spark, base).collect()
     log = {r["request_id"]: r for r in spark.read.parquet(f"{base}/metric_requests.parquet").collect()}
-    rows = served.where("status = 'ok'").collect()
-    by_request = {}
-    for r in rows:
-        by_request.setdefault(r["request_id"], []).extend(json.loads(r["json"]))
-    checked = 0
-    for rid, items in sorted(by_request.items())[:12]:
-        req = log[rid]
-        if req["metric"] == "sentiment":
-            want = {(x["_id"], x["sentiment"]) for x in S.text_sentiment(spark, base, req["keyword"]).collect()}
-            assert {(i["_id"], i["sentiment"]) for i in items} == want
-            checked += 1
-        elif req["metric"] == "tweetsbycountry":
-            want = bag(S.text_by_country(spark, base, req["keyword"]).collect())
-            assert bag((i["country"], i["count"]) for i in items) == want
-            checked += 1
-    assert checked > 0
+    requests = [r for r in served if r["json"] is None]
+    assert sorted(r["request_id"] for r in requests) == sorted(log)
+    answers = {}
+    for r in served:
+        if r["json"] is not None:
+            answers.setdefault(r["answer"], []).extend(json.loads(r["json"]))
+    checks = {"sentiment": (S.text_sentiment, ("_id", "sentiment")),
+              "tweetsbycountry": (S.text_by_country, ("country", "count")),
+              "locations": (S.map_points, ("_id", "latitude", "longitude"))}
+    asked = {r["answer"]: r for r in requests if r["status"] == "ok"}
+    assert set(answers) <= set(asked)
+    for metric, (job, fields) in checks.items():
+        for name, r in [x for x in sorted(asked.items()) if x[1]["metric"] == metric][:3]:
+            want = bag(job(spark, base, log[r["request_id"]]["keyword"]).collect())
+            assert bag(tuple(i[f] for f in fields) for i in answers.get(name, [])) == want, name
+
+
+def test_a_repeated_request_adds_one_row(spark, data_root, tmp_dir):
+    base = os.path.join(data_root, "sf0.001")
+    for table in ("tweet_store", "sentiment_patches"):
+        spark.read.parquet(f"{base}/{table}.parquet").write.parquet(f"{tmp_dir}/{table}.parquet")
+    # made-up request log: the same question once, then three times
+    counts = []
+    for times in (1, 3):
+        spark.createDataFrame([(i, "tweetstrend", "love", "day") for i in range(times)],
+                              "request_id long, metric string, keyword string, unit string") \
+            .write.mode("overwrite").parquet(f"{tmp_dir}/metric_requests.parquet")
+        counts.append(R.serve(spark, tmp_dir).count())
+    assert counts[0] > 1 and counts[1] == counts[0] + 2
 
 
 def test_sentiment_backfill_labels_every_tweet(spark, data_root):
