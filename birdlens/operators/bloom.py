@@ -18,8 +18,7 @@ real ids (:mod:`birdlens.streaming.ingest` does).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BITS = 1_000_000
@@ -95,12 +94,12 @@ def drop_seen(rows: DataFrame, filt: DataFrame | None, known_ids: DataFrame | No
 
     Rows the filter has never seen are new without further work; rows it may
     have seen are checked against ``known_ids`` (the truth), so a false
-    positive never drops a row.  ``confirm(hits, known_ids)`` does that check
+    positive never drops a row.  Without a filter every row is checked.  ``confirm(hits, known_ids)`` does that check
     (a left-anti join by default).  The probed rows are returned so a caller
     can persist and release them.
     """
     if filt is None:
-        probed = rows.withColumn("maybe_seen", F.lit(False))
+        probed = rows.withColumn("maybe_seen", F.lit(True))
     else:
         probed = bloom_probe(rows, filt, m, k, key)
     fresh = probed.where(~F.col("maybe_seen")).drop("maybe_seen")
@@ -115,30 +114,3 @@ def false_positive_bound(n: int, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES)
     """Expected false-positive rate after ``n`` distinct ids."""
     import math
     return (1.0 - math.exp(-k * n / m)) ** k
-
-
-# Versioned filters for streams: version n holds every id stored up to batch n.
-
-def _version_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/version={batch_id}"
-
-
-def read_filter_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest filter version written before ``batch_id`` (the base one is version -1)."""
-    try:
-        versions = spark.read.parquet(root)
-    except AnalysisException:
-        return None
-    latest = versions.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return spark.read.parquet(_version_folder(root, latest)).select("word", "bits")
-
-
-def write_filter_version(spark: SparkSession, root: str, batch_id: int, new_ids: DataFrame,
-                         m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES) -> None:
-    """Version ``batch_id`` = the previous version plus ``new_ids`` (a replay rewrites it)."""
-    added = bloom_build(new_ids, m, k)
-    prev = read_filter_version(spark, root, batch_id)
-    filt = added if prev is None else bloom_union(prev, added)
-    filt.write.mode("overwrite").parquet(_version_folder(root, batch_id))

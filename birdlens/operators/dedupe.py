@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def order_rank(order: Sequence[str]) -> Column:
+    """The ``order`` columns as one comparable value, nulls last."""
+    return F.struct(*[c for name in order for c in (F.col(name).isNull(), F.col(name))])
+
+
 def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` tuple (nulls last).
@@ -19,28 +24,6 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns or df.columns) if c not in keys]
-    ranking = []
-    for c in order:
-        ranking += [F.col(c).isNull(), F.col(c)]
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*ranking))
+    best = F.min_by(F.struct(*[F.col(c) for c in cols]), order_rank(order))
     return (df.groupBy(*keys).agg(best.alias("_best"))
               .select(*keys, *[F.col("_best")[c].alias(c) for c in cols]))
-
-
-def dedupe_ids(tweets: DataFrame, key: str = "_id") -> DataFrame:
-    """Streaming-friendly de-duplication: the first row seen per id wins.
-
-    In a stream the state lives in Spark's state store for the life of the
-    checkpoint, so repeats in later micro-batches are dropped too.
-    """
-    return tweets.dropDuplicates([key])
-
-
-def dedupe_within_watermark(tweets: DataFrame, delay: str, event_time: str = "createdAtUTC",
-                            key: str = "_id") -> DataFrame:
-    """Bounded-state de-duplication: repeats dropped within ``delay`` of the latest event time.
-
-    State for an id is evicted once the watermark passes it, so memory stays
-    bounded; tweets later than the watermark are dropped by Spark.
-    """
-    return tweets.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])

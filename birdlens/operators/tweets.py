@@ -6,7 +6,7 @@ These are the batch forms of the ingest; the streaming jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birdlens.functions.parse import parse_tweets, valid_tweets
@@ -17,8 +17,6 @@ from birdlens.schemas import ENTITY_COLUMNS, STORED_COLUMNS
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 LINE_ORDER = ["path", "line_no"]
 
-ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
-
 
 def spread(df: DataFrame) -> DataFrame:
     """Give the CPU-heavy parse at least one task per core.
@@ -27,67 +25,52 @@ def spread(df: DataFrame) -> DataFrame:
     single large file with one row group, a small micro-batch) is spread
     round-robin first; inputs of many files or topic partitions already have
     more partitions than cores and are left alone, so no shuffle is added
-    at scale.  Streaming inputs are never touched.
+    at scale.  For plain table scans only: counting the partitions of a longer
+    plan would run parts of it.
     """
-    if df.isStreaming:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
-def decode_envelope(records: DataFrame) -> DataFrame:
-    """The seven message columns as text (key and value decoded from bytes)."""
-    return records.select(*[F.col(c).cast("string").alias(c) for c in ENVELOPE])
-
-
 def parse_records(records: DataFrame, entities: bool = False) -> DataFrame:
     """Topic messages parsed: metadata, decoded ``key_text``, ``value`` text,
     ``reason`` (NULL when valid) and the tweet columns."""
-    staged = spread(records).select("partition", "offset", "timestamp",
-                            F.col("key").cast("string").alias("key_text"),
-                            F.col("value"))
+    staged = records.select("partition", "offset", "timestamp",
+                            F.col("key").cast("string").alias("key_text"), "value")
     return parse_tweets(staged, keep=["partition", "offset", "timestamp", "key_text"],
                         entities=entities, binary=True, value="value", keep_value=True)
 
 
 def parse_lines(lines: DataFrame, entities: bool = False) -> DataFrame:
     """Archive lines parsed: ``path``, ``line_no``, ``reason`` and the tweet columns."""
-    return parse_tweets(spread(lines), keep=["path", "line_no"], entities=entities, value="value",
+    return parse_tweets(lines, keep=["path", "line_no"], entities=entities, value="value",
                         keep_value=True)
 
 
-def mark_unscored(tweets: DataFrame) -> DataFrame:
-    """Add (or reset) ``sentiment`` as null: stored tweets start unscored."""
-    return tweets.withColumn("sentiment", F.lit(None).cast("int"))
-
-
 def rejects(parsed: DataFrame, ids: list[str]) -> DataFrame:
     """Invalid rows with their identifying columns, text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select(*ids, "value", "reason")
 
 
-def first_per_id(valid: DataFrame, order: list[str], entities: bool = False) -> DataFrame:
-    """One stored tweet per ``_id``: the smallest ``order`` wins; unscored."""
-    cols = [c for c in STORED_COLUMNS if c != "sentiment"] + (ENTITY_COLUMNS if entities else [])
-    best = keep_first(valid, "_id", order, columns=cols + list(order))
-    return best.select(*cols, F.lit(None).cast("int").alias("sentiment"))
-
+def records_to_tweets(records: DataFrame, entities: bool = False,
+                      columns: dict[str, Column] | None = None) -> DataFrame:
+    """Valid topic records, one per tweet id (smallest timestamp, partition, offset), unscored.
 
-def records_to_tweets(records: DataFrame, entities: bool = False) -> DataFrame:
-    """Valid topic records, one per tweet id (smallest timestamp, partition, offset)."""
-    valid = valid_tweets(parse_records(records, entities), with_sentiment=False)
-    out = first_per_id(valid, RECORD_ORDER, entities)
-    if entities:
-        return out.select(*STORED_COLUMNS, *ENTITY_COLUMNS)
-    return out
+    ``columns`` names expressions over the tweet columns to return instead, beside ``_id``; only
+    their values are shuffled, not the whole tweets.
+    """
+    valid = valid_tweets(parse_records(records, entities))
+    if columns is not None:
+        valid = valid.select("_id", *RECORD_ORDER, *[c.alias(n) for n, c in columns.items()])
+    names = list(columns) if columns is not None else STORED_COLUMNS[1:] + (ENTITY_COLUMNS if entities else [])
+    return keep_first(valid, "_id", RECORD_ORDER, columns=names)
 
 
 def lines_to_tweets(lines: DataFrame) -> DataFrame:
-    """Valid archive lines, one per tweet id (smallest path, line_no)."""
-    valid = valid_tweets(parse_lines(lines), with_sentiment=False)
-    return first_per_id(valid, LINE_ORDER)
+    """Valid archive lines, one per tweet id (smallest path, line_no), unscored."""
+    return keep_first(valid_tweets(parse_lines(lines)), "_id", LINE_ORDER, columns=STORED_COLUMNS)
 
 
 def lines_to_rows(lines: DataFrame) -> DataFrame:

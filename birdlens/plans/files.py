@@ -15,8 +15,7 @@ def ingest_folder(spark: SparkSession, folder: str, work: str | None = None,
     """Stream every archive file under ``folder`` into a new tweet store.
 
     Returns the stored tweets and the quarantined lines (``path, line_no,
-    value, reason``).  The smallest (path, line_no) wins per tweet id within a
-    micro-batch; ids stored by earlier batches are not stored again.
+    value, reason``).  The smallest (path, line_no) wins per tweet id.
     """
     use_utc(spark)
     work = work or new_work_dir(spark, "ingest-files")

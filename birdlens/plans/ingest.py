@@ -9,27 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from birdlens.functions.keywords import text_matches
 from birdlens.functions.parse import valid_tweets
 from birdlens.operators import bloom as B
 from birdlens.operators.metrics import count_by_time, order_by_time
-from birdlens.operators.tweets import (lines_to_rows, parse_records, records_to_tweets)
-from birdlens.schemas import STORED_COLUMNS, TWEET_COLUMNS
+from birdlens.operators.tweets import lines_to_rows, parse_records, records_to_tweets, spread
+from birdlens.schemas import ENTITY_COLUMNS, PATCH_SCHEMA, STORED_COLUMNS, STORED_SCHEMA, TWEET_COLUMNS
 from birdlens.session import new_work_dir, use_utc
-from birdlens.sources.store import scan_tweets
-from birdlens.sources.tables import read_table, table_path
+from birdlens.sources.store import PATCH_COPY_SCHEMA, create_store, read_copies, scan_tweets, write_batch
+from birdlens.sources.tables import read_table, stream_path, table_path
 from birdlens.sources.topic import publish_records, read_topic, write_topic
 from birdlens.streaming import ingest as I
-from birdlens.streaming.live import latest_result, start_live_trend
+from birdlens.streaming.live import latest_panels, start_live_dashboard
 
 BACKFILL = {"availableNow": True}
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "tweet_records")
+    return spread(read_table(spark, base, "tweet_records"))
 
 
 def topic_tweets(spark: SparkSession, base: str) -> DataFrame:
@@ -62,18 +61,14 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
 def ingest_drop_seen(spark: SparkSession, base: str) -> DataFrame:
     """Topic ingest that also drops ids already in ``tweet_store``.
 
-    The store's ids seed a Bloom filter (version -1); each batch probes it,
-    confirms every hit against the real ids, and records its new ids as the
-    next filter version.
+    Each batch probes a Bloom filter of the store's ids and confirms every hit
+    against the real ids.
     """
     use_utc(spark)
     work = new_work_dir(spark, "ingest-drop-seen")
-    store_ids = read_table(spark, base, "tweet_store", ["_id"])
-    B.write_filter_version(spark, f"{work}/bloom", -1, store_ids)
     source = read_topic(spark, table_path(base, "tweet_records"))
     I.run_to_end(I.start_ingest(source, f"{work}/store", f"{work}/checkpoint",
-                                trigger=BACKFILL, bloom=f"{work}/bloom",
-                                truth=[table_path(base, "tweet_store")]))
+                                trigger=BACKFILL, known=[table_path(base, "tweet_store")]))
     return scan_tweets(spark, f"{work}/store")
 
 
@@ -88,31 +83,56 @@ def ingest_within_watermark(spark: SparkSession, base: str, delay: str = "1 hour
     return spark.read.parquet(f"{work}/store").select(*STORED_COLUMNS)
 
 
+def run_live_dashboard(spark: SparkSession, base: str, keyword: str, seeded: bool) -> DataFrame:
+    """Ingest the topic while a live dashboard runs beside it; returns its last panels.
+
+    ``seeded`` starts from the rows of ``tweet_store`` and takes in ``sentiment_patches``.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "live-dashboard")
+    create_store(spark, f"{work}/store")
+    tweets, patches = read_copies(spark, f"{work}/store"), f"{work}/patches"
+    if seeded:
+        patches = stream_path(table_path(base, "sentiment_patches"))
+        stored = spark.readStream.schema(STORED_SCHEMA).parquet(stream_path(table_path(base, "tweet_store")))
+        tweets = tweets.unionByName(stored, allowMissingColumns=True)
+    else:
+        write_batch(spark.createDataFrame([], PATCH_COPY_SCHEMA), patches, -1)
+    live = start_live_dashboard(tweets, spark.readStream.schema(PATCH_SCHEMA).parquet(patches),
+                                f"{work}/live", f"{work}/live-checkpoint", keyword,
+                                trigger={"processingTime": "2 seconds"})
+    try:
+        I.run_to_end(I.start_ingest(
+            read_topic(spark, table_path(base, "tweet_records")), f"{work}/store", f"{work}/checkpoint",
+            trigger=BACKFILL, known=[table_path(base, "tweet_store")] if seeded else None))
+        live.processAllAvailable()
+    finally:
+        live.stop()
+    return latest_panels(spark, f"{work}/live")
+
+
 def live_metrics(spark: SparkSession, base: str, keyword: str = "orbitfest") -> DataFrame:
     """Hourly trend of matching tweets, kept current by a stream beside the ingest."""
-    use_utc(spark)
-    work = new_work_dir(spark, "live-metrics")
-    source = read_topic(spark, table_path(base, "tweet_records"))
-    ingest = I.start_ingest(source, f"{work}/store", f"{work}/checkpoint", trigger=BACKFILL)
-    I.run_to_end(ingest)
-    live = start_live_trend(spark, f"{work}/store", f"{work}/live", f"{work}/live-checkpoint",
-                            keyword, "hour", trigger=BACKFILL)
-    I.run_to_end([live])
-    schema = T.StructType([T.StructField("time", T.TimestampType()),
-                           T.StructField("count", T.LongType())])
-    return order_by_time(latest_result(spark, f"{work}/live", schema))
+    shown = run_live_dashboard(spark, base, keyword, seeded=False)
+    return order_by_time(shown.where("panel = 'tweets_hour'").select("time", "count"))
+
+
+def live_dashboard(spark: SparkSession, base: str, keyword: str = "orbitfest") -> DataFrame:
+    """All dashboard panels over the store, its patches and the topic's new tweets, kept current."""
+    return run_live_dashboard(spark, base, keyword, seeded=True)
 
 
 def flagship_hourly_trend(spark: SparkSession, base: str, keyword: str = "orbitfest") -> DataFrame:
     """Distinct valid topic tweets matching ``keyword``, per UTC hour."""
-    tweets = topic_tweets(spark, base).select("fullText", "createdAtUTC")
-    return count_by_time(tweets.where(text_matches(F.col("fullText"), keyword)), "hour")
+    tweets = records_to_tweets(records(spark, base), columns={
+        "hit": text_matches(F.col("fullText"), keyword), "createdAtUTC": F.col("createdAtUTC")})
+    return count_by_time(tweets.where("hit"), "hour")
 
 
 def extract_entities(spark: SparkSession, base: str) -> DataFrame:
     """Mentioned screen names, ticker symbols and link URLs of each topic tweet."""
-    tweets = records_to_tweets(records(spark, base), entities=True)
-    return tweets.select("_id", "mentions", "symbols", "urls")
+    return records_to_tweets(records(spark, base), entities=True,
+                             columns={c: F.col(c) for c in ENTITY_COLUMNS})
 
 
 def record_key_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +158,7 @@ def dedupe_report(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every valid archive line as a tweet row, repeats kept."""
-    return lines_to_rows(read_table(spark, base, "tweet_lines"))
+    return lines_to_rows(spread(read_table(spark, base, "tweet_lines")))
 
 
 def publish_lines(spark: SparkSession, base: str) -> DataFrame:

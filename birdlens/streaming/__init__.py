@@ -5,6 +5,6 @@
   with a rejects query beside it.
 - :func:`birdlens.streaming.enrich.start_sentiment_stream`: unscored tweets into
   sentiment label patches.
-- :func:`birdlens.streaming.live.start_live_trend`: a metric kept current over the
-  store folder while the ingest runs.
+- :func:`birdlens.streaming.live.start_live_dashboard`: all dashboard panels kept
+  current while tweets and patches arrive.
 """

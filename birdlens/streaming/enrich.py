@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from birdlens.functions.sentiment import Scorer, sentiment_label
 from birdlens.operators.dedupe import keep_first
 from birdlens.operators.filters import filter_unscored
-from birdlens.sources.store import write_batch
+from birdlens.sources.store import ORIGIN, with_origin, write_batch
 
 
 def with_sentiment(tweets: DataFrame, scorer: Scorer | None = None) -> DataFrame:
@@ -36,8 +36,9 @@ class PatchBatch:
         self.patch_log, self.scorer = patch_log, scorer
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        todo = keep_first(filter_unscored(changes), "_id", ["fullText"], ["fullText"])
-        patches = with_sentiment(todo, self.scorer).select("_id", "fullText", "sentiment")
+        todo = keep_first(filter_unscored(with_origin(changes)), "_id", [*ORIGIN.names, "fullText"],
+                          ["fullText", *ORIGIN.names])
+        patches = with_sentiment(todo, self.scorer).select("_id", "fullText", "sentiment", *ORIGIN.names)
         write_batch(patches, self.patch_log, batch_id)
 
 

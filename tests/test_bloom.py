@@ -55,3 +55,5 @@ def test_drop_seen_confirms_every_hit(spark):
     filt = B.bloom_build(stored, 2048, 3)   # a tiny, saturated filter: many false positives
     new, _ = B.drop_seen(incoming, filt, stored, 2048, 3)
     assert sorted(int(r["_id"]) for r in new.collect()) == list(range(3000, 4000))
+    unfiltered, _ = B.drop_seen(incoming, None, stored)
+    assert unfiltered.count() == 1000

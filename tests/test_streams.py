@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from birdlens.operators import metrics as M
 from birdlens.operators.tweets import lines_to_tweets
 from birdlens.sources.lines import read_lines
-from birdlens.sources.store import read_patch_log, read_changes, scan_tweets
+from birdlens.sources.store import create_store, read_changes, read_copies, read_patch_log, scan_tweets
 from birdlens.streaming import ingest as I
 from birdlens.streaming.enrich import start_sentiment_stream
-from birdlens.streaming.live import latest_result, live_trend, start_live_trend
+from birdlens.streaming.live import latest_panels, start_live_dashboard
 from tests.golden import GOLDEN_LINES
 
 NOW = {"availableNow": True}
@@ -51,6 +51,35 @@ def test_duplicates_across_batches(spark, tmp_dir):
     assert store.where("_id = '1'").first()["retweetCount"] == 3
 
 
+def test_the_smallest_origin_wins_whatever_the_batch(spark, tmp_dir):
+    src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
+    # the later file has the smaller path; its copy has another text and count (made up)
+    first = CHANGED.replace("I love Spark!", "Spark is terrible")
+    write_file(src, "b.jsonl", GOLDEN_LINES[:3])
+    write_file(src, "a.jsonl", [first])
+    write_file(src, "c.jsonl", [GOLDEN_LINES[0]])
+    row = ingest(spark, src, work).where("_id = '1'").collect()
+    assert [(r["fullText"], r["retweetCount"]) for r in row] == [("Spark is terrible", 99)]
+    # a label made from a losing copy never replaces that of the tweet
+    changes = spark.readStream.schema(read_copies(spark, f"{work}/store").schema) \
+        .option("maxFilesPerTrigger", 1).parquet(f"{work}/store")
+    I.run_to_end([start_sentiment_stream(changes, f"{work}/patches", trigger=NOW)])
+    patch = read_patch_log(spark, f"{work}/patches").where("_id = '1'").collect()
+    assert [(r["fullText"], r["sentiment"]) for r in patch] == [("Spark is terrible", -1)]
+
+
+def test_bounded_state_keeps_late_new_tweets(spark, tmp_dir):
+    src = f"{tmp_dir}/in"
+    write_file(src, "a.jsonl", GOLDEN_LINES[:2])
+    write_file(src, "b.jsonl", GOLDEN_LINES[2:4])
+    write_file(src, "c.jsonl", [LATE, GOLDEN_LINES[0]])
+    lines = read_lines(spark, src, stream=True, max_files_per_trigger=1)
+    I.run_to_end([I.start_ingest_within_watermark(lines, f"{tmp_dir}/store", f"{tmp_dir}/chk", "1 hour",
+                                                  spec=I.LINES, trigger=NOW)])
+    ids = [r["_id"] for r in spark.read.parquet(f"{tmp_dir}/store").collect()]
+    assert sorted(ids) == ["1", "2", "3", "4", "8"]
+
+
 def test_restart_resumes_without_repeats(spark, tmp_dir):
     src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
     write_file(src, "a.jsonl", GOLDEN_LINES[:3])
@@ -106,33 +135,6 @@ def test_enrichment_labels_every_tweet(spark, tmp_dir):
     assert read_patch_log(spark, f"{work}/patches").count() == patches.count()
 
 
-def test_live_trend_equals_batch_trend(spark, tmp_dir):
-    src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
-    write_file(src, "a.jsonl", GOLDEN_LINES[:3])
-    write_file(src, "b.jsonl", GOLDEN_LINES[3:])
-    store = ingest(spark, src, work)
-    I.run_to_end([start_live_trend(spark, f"{work}/store", f"{work}/live", f"{work}/live-chk",
-                                   "spark", "hour", trigger=NOW)])
-    schema = "time timestamp, count bigint"
-    from pyspark.sql.types import StructType, StructField, TimestampType, LongType
-    live = latest_result(spark, f"{work}/live", StructType([StructField("time", TimestampType()),
-                                                            StructField("count", LongType())]))
-    batch = M.tweetstrend(store, "spark", "hour")
-    assert sorted(live.collect()) == sorted(batch.collect())
-
-
-def test_live_country_metric_equals_batch(spark, tmp_dir):
-    src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
-    write_file(src, "a.jsonl", GOLDEN_LINES)
-    store = ingest(spark, src, work)
-    I.run_to_end([start_live_trend(spark, f"{work}/store", f"{work}/live", f"{work}/live-chk",
-                                   "spark", trigger=NOW, metric="hashtagsbycountry")])
-    from pyspark.sql.types import StructType, StructField, StringType, LongType
-    live = latest_result(spark, f"{work}/live", StructType([StructField("country", StringType()),
-                                                            StructField("count", LongType())]))
-    assert sorted(live.collect()) == sorted(M.hashtagsbycountry(store, "spark").collect())
-
-
 def test_state_store_dedupe_keeps_one_row_per_id(spark, tmp_dir):
     src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
     write_file(src, "a.jsonl", GOLDEN_LINES[:3])
@@ -145,31 +147,36 @@ def test_state_store_dedupe_keeps_one_row_per_id(spark, tmp_dir):
     assert stored.select("_id").distinct().count() == 5
 
 
-def test_live_trend_runs_alongside_the_ingest(spark, tmp_dir):
-    from pyspark.sql.types import LongType, StructField, StructType, TimestampType
-    src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
-    write_file(src, "a.jsonl", GOLDEN_LINES[:3])
+def test_live_dashboard_follows_tweets_and_patches(spark, tmp_dir):
+    from birdlens.operators.current import merge_patches
+    from birdlens.schemas import PATCH_SCHEMA
+    from tests.conftest import bag
+    src, work, often = f"{tmp_dir}/in", f"{tmp_dir}/w", {"processingTime": "1 second"}
+    # made-up patches: one before its tweet arrives, one that takes the keyword out of a text
+    early = [("3", "Spark is fine", 1, 0)]
+    later = [("1", "Nothing to see", None, 1), ("9", "spark again", 0, 1)]
+    spark.createDataFrame(early, PATCH_SCHEMA).write.parquet(f"{work}/patches")
+    create_store(spark, f"{work}/store")
+    write_file(src, "b.jsonl", GOLDEN_LINES[:2])
     lines = read_lines(spark, src, stream=True, max_files_per_trigger=1)
-    ingest_qs = I.start_ingest(lines, f"{work}/store", f"{work}/chk", spec=I.LINES,
-                               trigger={"processingTime": "1 second"})
-    try:
-        for q in ingest_qs:
+    queries = I.start_ingest(lines, f"{work}/store", f"{work}/chk", spec=I.LINES, trigger=often)
+    patches = spark.readStream.schema(PATCH_SCHEMA).parquet(f"{work}/patches")
+    queries.append(start_live_dashboard(read_copies(spark, f"{work}/store"), patches, f"{work}/live",
+                                        f"{work}/live-chk", "spark", trigger=often))
+
+    def check():
+        for q in queries:
             q.processAllAvailable()
-        live = start_live_trend(spark, f"{work}/store", f"{work}/live", f"{work}/live-chk",
-                                "spark", "day", trigger={"processingTime": "1 second"})
-        try:
-            live.processAllAvailable()
-            write_file(src, "b.jsonl", GOLDEN_LINES[3:])   # arrives while both run
-            for q in ingest_qs:
-                q.processAllAvailable()
-            live.processAllAvailable()
-        finally:
-            live.stop()
+        log = spark.read.schema(PATCH_SCHEMA).parquet(f"{work}/patches")
+        want = M.dashboard(merge_patches(scan_tweets(spark, f"{work}/store"), log), "spark")
+        assert bag(latest_panels(spark, f"{work}/live").collect()) == bag(want.collect())
+
+    try:
+        check()
+        write_file(src, "a.jsonl", GOLDEN_LINES[2:] + [CHANGED])
+        check()
+        spark.createDataFrame(later, PATCH_SCHEMA).write.mode("append").parquet(f"{work}/patches")
+        check()
     finally:
-        for q in ingest_qs:
+        for q in queries:
             q.stop()
-    schema = StructType([StructField("time", TimestampType()), StructField("count", LongType())])
-    got = latest_result(spark, f"{work}/live", schema)
-    want = M.tweetstrend(scan_tweets(spark, f"{work}/store"), "spark", "day")
-    assert sorted(got.collect()) == sorted(want.collect())
-    assert scan_tweets(spark, f"{work}/store").count() == 5
