@@ -10,6 +10,7 @@ from birdlens.plans import ingest as I
 from birdlens.plans import requests as R
 from birdlens.plans import store_metrics as S
 from birdlens.plans import sentiment as SE
+from birdlens.plans import store_reports as REPORTS
 from tests.conftest import assert_same_rows, bag, duckdb_rows
 
 JOBS = {
@@ -28,8 +29,10 @@ JOBS = {
     "live_metrics": I.live_metrics, "extract_entities": I.extract_entities,
     "record_key_audit": I.record_key_audit, "dedupe_report": I.dedupe_report,
     "parse_lines": I.parse_lines, "publish_lines": I.publish_lines,
+    "trending_hashtags": REPORTS.daily_hashtags, "map_tiles": REPORTS.tile_counts,
+    "refresh_retweet_counts": REPORTS.refresh_retweet_counts, "delivery_audit": REPORTS.delivery_audit,
 }
-SQL = {**S.SQL, **I.SQL}
+SQL = {**S.SQL, **I.SQL, **REPORTS.SQL}
 
 
 def folders(root):
