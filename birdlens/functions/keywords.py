@@ -76,16 +76,3 @@ def is_valid_regex_col(pattern: Column) -> Column:
     compiled = F.call_function("try_reflect", F.lit("java.util.regex.Pattern"),
                                F.lit("compile"), pattern)
     return compiled.isNotNull() | pattern.isNull()
-
-
-def text_matches_col(text: Column, keyword: Column) -> Column:
-    """Per-row keyword (already trimmed; NULL means no filter) against ``text``."""
-    return F.when(keyword.isNull(), F.lit(True)).otherwise(
-        F.coalesce(text.rlike(F.concat(F.lit(CASE_FLAGS), keyword)), F.lit(False)))
-
-
-def tags_match_col(tags: Column, keyword: Column) -> Column:
-    """Per-row keyword (already trimmed; NULL means no filter) against hashtags."""
-    pattern = F.concat(F.lit(CASE_FLAGS + "^"), keyword, F.lit("$"))
-    return F.when(keyword.isNull(), F.lit(True)).otherwise(
-        F.coalesce(F.exists(tags, lambda t: t.rlike(pattern)), F.lit(False)))

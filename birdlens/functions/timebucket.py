@@ -36,8 +36,3 @@ def time_bucket(ts: Column, unit: str | None = None) -> Column:
     if u == "week":
         return _sunday_week(ts)
     return F.date_trunc(u, ts)
-
-
-def time_bucket_col(ts: Column, unit: Column) -> Column:
-    """Like :func:`time_bucket` with the unit taken per row (already resolved)."""
-    return F.when(unit == F.lit("week"), _sunday_week(ts)).otherwise(F.date_trunc(unit, ts))

@@ -42,11 +42,6 @@ def bloom_build(ids: DataFrame, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES,
                .groupBy("word").agg(F.bit_or("mask").alias("bits")))
 
 
-def bloom_union(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The filter of both id sets (filters of the same ``m`` and ``k``)."""
-    return a.unionByName(b).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-
-
 def bloom_probe(rows: DataFrame, filt: DataFrame, m: int = DEFAULT_BITS, k: int = DEFAULT_HASHES,
                 key: str = "_id") -> DataFrame:
     """``rows`` plus ``maybe_seen``: true when all ``k`` bits of the key are set."""
