@@ -116,9 +116,8 @@ def max_sentence_score(classes: Column) -> Column:
 
 def normalize_sentiment(cls: Column) -> Column:
     """Map a class to a label: 0, 1 -> -1; 2 -> 0; 3, 4 -> 1; anything else -> 0."""
-    return (F.when(cls.isin(0, 1), F.lit(-1))
-             .when(cls.isin(3, 4), F.lit(1))
-             .otherwise(F.lit(0)))
+    labels = F.array(*[F.lit(label) for label in (-1, -1, 0, 1, 1)])
+    return F.coalesce(F.get(labels, cls), F.lit(0))   # names cls once, so a scorer runs once
 
 
 def sentiment_label(text: Column, scorer: Scorer | None = None) -> Column:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from birdlens.functions import sentiment as S
+from birdlens.functions import sentiment_model
 from birdlens.operators.current import latest_patches
 from birdlens.plans.store_metrics import current_store, store_and_patches
 from birdlens.schemas import STORED_COLUMNS, STORED_SCHEMA, PATCH_SCHEMA
 from birdlens.session import new_work_dir
 from birdlens.sources.store import read_patch_log
-from birdlens.sources.tables import stream_path, table_path
+from birdlens.sources.tables import read_table, stream_path, table_path
 from birdlens.streaming.enrich import start_sentiment_stream, with_sentiment
 from birdlens.streaming.ingest import run_to_end
 
@@ -91,3 +93,22 @@ def label_agreement(spark: SparkSession, base: str, scorer: S.Scorer | None = No
     # at most nine (stored, predicted) rows, so one window over all of them is small
     total = F.sum("count").over(Window.partitionBy())
     return counts.select("stored", "predicted", "count", (F.col("count") / total).alias("share"))
+
+
+def model_labels(spark: SparkSession, base: str, model_folder: str | None = None) -> DataFrame:
+    """Every stored tweet labelled by a classifier trained on ``labelled_sentences``.
+
+    The model is saved to ``model_folder`` (default: a new folder under the shared
+    dir); ``trained_scorer(PipelineModel.load(folder))`` is a scorer for ``enrich``.
+    Labels held in the store are neither used nor copied.
+    """
+    folder = model_folder or new_work_dir(spark, "sentiment-model")
+    sentiment_model.train(read_table(spark, base, "labelled_sentences")).save(folder)
+    scorer = sentiment_model.trained_scorer(PipelineModel.load(folder))
+    tweets = read_table(spark, base, "tweet_store", ["_id", "fullText"])
+    return with_sentiment(tweets, scorer).select("_id", "sentiment")
+
+
+def model_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy of the trained classifier and of the word list."""
+    return sentiment_model.held_out_accuracy(read_table(spark, base, "labelled_sentences"))

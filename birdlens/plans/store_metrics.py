@@ -172,7 +172,7 @@ def dashboard(spark: SparkSession, base: str, keyword: str | None = "orbitfest")
     """The eight dashboard panels for one keyword, from one snapshot of the store.
 
     The snapshot holds only what the panels need (ids, coordinates, time,
-    country, label and the two keyword flags), is checkpointed once, and feeds
+    country, label and the two keyword flags) for tweets that match, is checkpointed once, and feeds
     all eight panels, so the store and patch log are read and merged once.
     """
     snap = current_view(spark, base,
@@ -184,7 +184,7 @@ def dashboard(spark: SparkSession, base: str, keyword: str | None = "orbitfest")
     # A reliable checkpoint in the shared dir: the panels read one written
     # snapshot, and a lost executor does not re-run the merge.
     shared_dir(spark)
-    snap = snap.checkpoint(eager=True)
+    snap = snap.where(F.col(TEXT_HIT) | F.col(TAG_HIT)).checkpoint(eager=True)
     text = snap.where(F.coalesce(F.col(TEXT_HIT), F.lit(False)))
     tags = snap.where(F.coalesce(F.col(TAG_HIT), F.lit(False)))
     return M.panels(text, tags)
