@@ -6,6 +6,12 @@ neighbours that score well enough are part of it.  Menus, headers, footers,
 sidebars, notices, adverts, forms, scripts, styles and reader comments are left
 out before scoring and again when the text is collected.
 
+A class or id such as "has-sidebar" can also name what surrounds the article.  An
+element with such a name stays if it holds an article or main element with text,
+or most of the page's points.  Reader comments often outweigh the article, so
+their points do not keep them on a page that has other text; nor do the article
+elements within an article, which are its comments.
+
 Defined results: a null or empty page, or one without text, gives an empty
 string; unclosed and misplaced tags are read as browsers read them, roughly;
 repeated rows are answered one by one.
@@ -40,14 +46,16 @@ SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
     r"subscribe|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|share|sharing|social|comments?|disqus|"
     r"respond|footer|masthead|toolbar|pagination)(?:$|[\s_-])", re.I)
+COMMENTS_NAME = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?:$|[\s_-])", re.I)   # the section itself
 ARTICLE_POINTS = 25
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "side", "score")
+    __slots__ = ("tag", "parent", "children", "side", "side_name", "score")
 
-    def __init__(self, tag: str, parent: Element | None, side: bool = False):
+    def __init__(self, tag: str, parent: Element | None, side: bool = False, side_name: str = ""):
         self.tag, self.parent, self.side = tag, parent, side
+        self.side_name = side_name           # class, id and role if they sound like a side element
         self.children: list[Element | str] = []
         self.score = 0.0
 
@@ -64,11 +72,11 @@ class TreeBuilder(HTMLParser):
             self._close(ended)
         named = dict(attrs)
         name = f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}"
-        side = tag in LEFT_OUT or "hidden" in named or named.get("aria-hidden") == "true" or (
-            tag not in ("html", "body", "article", "main") and bool(SIDE_NAME.search(name)))
+        side = tag in LEFT_OUT or "hidden" in named or named.get("aria-hidden") == "true"
+        side_name = name if SIDE_NAME.search(name) else ""
         if tag == "header" and self._inside("article"):
-            side = False                     # an article's own heading
-        child = Element(tag, self.at, side)
+            side, side_name = False, ""      # an article's own heading
+        child = Element(tag, self.at, side, side_name)
         self.at.children.append(child)
         if tag not in VOID:
             self.at = child
@@ -115,17 +123,48 @@ def _own_text(node: Element) -> tuple[str, int]:
     return " ".join("".join(parts).split()), links
 
 
+def _points(text: str, links: int) -> float:
+    if not text:
+        return 0.0
+    points = min(1, len(text) / 25) + text.count(",") + min(3.0, len(text) / 100)
+    return points * max(0.0, 1 - links / len(text))
+
+
+def _judge_names(root: Element) -> None:
+    """Leaves out the elements named like side elements, except those that hold the article."""
+    nodes = list(_walk(root))
+    if not any(node.side_name for node in nodes):
+        return
+    points = dict.fromkeys(nodes, 0.0)       # of an element and all within it
+    holds_article, in_article = set(), set()
+    for node in nodes:
+        if node.parent and (node.parent.tag == "article" or node.parent in in_article):
+            in_article.add(node)
+    for node in reversed(nodes):
+        if node.tag in PARAGRAPHS:
+            points[node] += _points(*_own_text(node))
+        if node.parent:
+            points[node.parent] += points[node]
+            if node in holds_article or (node.tag in ("article", "main") and points[node]
+                                         and not COMMENTS_NAME.search(node.side_name)):
+                holds_article.add(node.parent)
+    for node in nodes:
+        if not node.side_name or node.tag in ("html", "body", "article", "main"):
+            continue
+        held = points[node] or _points(*_own_text(node))
+        most = held >= points[root] if COMMENTS_NAME.search(node.side_name) else held * 2 > points[root]
+        node.side = not (held and most or node in holds_article and node not in in_article)
+
+
 def _score(root: Element) -> Element:
     """Gives points to containers and returns the best one."""
     best = root
     for node in _walk(root):
         if node.tag not in PARAGRAPHS:
             continue
-        text, links = _own_text(node)
-        if not text:
+        points = _points(*_own_text(node))
+        if not points:
             continue
-        points = min(1, len(text) / 25) + text.count(",") + min(3.0, len(text) / 100)
-        points *= max(0.0, 1 - links / len(text))
         # text straight inside a container counts for that container
         holder, share = (node if node.tag in ("div", "section", "article", "main", "body") else node.parent), 1.0
         while holder and share > 0.1:
@@ -171,6 +210,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    _judge_names(builder.root)
     best = _score(builder.root)
     node = best
     while node.parent:                       # a part of an article stands for all of it

@@ -167,6 +167,17 @@ def test_page_text():
     assert page_text.main_text(None) == page_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main>{}</main><div class=sidebar><p>Other, news</div></div>",
+    "<div class='has-sidebar'><article>{}</article></div><div class=share-bar>Share it</div>",
+    "<div id='page-menu-left'><div>{}</div></div><div class=menu><a href=/>Home</a></div>",
+    "<main><article>{}</article><div id=comments><article class=comment-body><p>Nice, all, of, it</article></div></main>",
+    "<div>{}</div><div id=comments><p>Nice, all, of, it, thanks, a, lot, really, good, work, and, more</div>"])
+def test_page_text_within_elements_named_like_side_elements(page):
+    text = "The river rose in the night, and by morning the lower meadow was under water."
+    assert page_text.main_text(page.format(f"<p>{text}</p>")) == text
+
+
 def test_languages_and_toxicity_learn(spark):
     endings = {"en": "ing", "de": "ung", "fr": "eux", "es": "ado"}
     rows = [(i, " ".join(w + end for w in prose(i, 30).split()).replace("1", "x"), lang)
