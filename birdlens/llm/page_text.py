@@ -1,10 +1,11 @@
 """Main text of web pages by scoring the element tree.
 
 Paragraphs pass points for their length and commas to the elements around them,
-less what is link text.  The element with the most points holds the article;
-neighbours that score well enough are part of it.  Menus, headers, footers,
-sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-out before scoring and again when the text is collected.
+less what is link text.  The element with the most points holds the article.
+Inside an article or main element, that element is the text; on other pages all
+around it belongs to it too, however short, unless it is mostly links.  Menus,
+headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
+comments are left out before scoring and again when the text is collected.
 
 A class or id such as "has-sidebar" can also name what surrounds the article.  An
 element with such a name stays if it holds an article or main element with text,
@@ -46,6 +47,7 @@ SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
     r"subscribe|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|share|sharing|social|comments?|disqus|"
     r"respond|footer|masthead|toolbar|pagination)(?:$|[\s_-])", re.I)
+KEPT_AS_LINKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 COMMENTS_NAME = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?:$|[\s_-])", re.I)   # the section itself
 ARTICLE_POINTS = 25
 
@@ -205,6 +207,31 @@ def _blocks(node: Element) -> list[str]:
     return out
 
 
+def _mostly_links(node: Element) -> bool:
+    size, links, waiting = 0, 0, [(node, False)]
+    while waiting:
+        child, in_link = waiting.pop()
+        if isinstance(child, str):
+            size += len(child.strip())
+            links += len(child.strip()) * in_link
+        elif not child.side:
+            waiting += [(c, in_link or child.tag == "a") for c in child.children]
+    return links * 2 > size
+
+
+def _beside(children: list[Element | str]) -> list[str]:
+    """Texts of neighbours of the best element: blocks, and the text between them."""
+    groups: list[Element] = []
+    for child in children:
+        if isinstance(child, Element) and child.tag in BLOCKS:
+            groups.append(child)
+        else:
+            if not groups or groups[-1].tag != "":
+                groups.append(Element("", None))
+            groups[-1].children.append(child)
+    return [text for g in groups if not g.side and (g.tag in KEPT_AS_LINKS or not _mostly_links(g)) for text in _blocks(g)]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, its blocks joined by line feeds."""
     builder = TreeBuilder()
@@ -217,12 +244,14 @@ def main_text(html: str | None) -> str:
         node = node.parent
         if node.tag in ("article", "main"):
             best = node
-    if not best.parent or best.tag in ("article", "main", "body"):
-        return "\n".join(_blocks(best))
-    enough = max(5.0, best.score * 0.2)
-    kept = [c for c in best.parent.children if isinstance(c, Element) and not c.side
-            and (c is best or c.score >= enough or c.tag in ("p", "h1", "h2", "h3"))]
-    return "\n".join(text for c in kept for text in _blocks(c))
+    before, after, node = [], [], best
+    while node.parent and best.tag not in ("article", "main"):
+        around = node.parent.children
+        at = around.index(node)
+        before.append(_beside(around[:at]))
+        after.append(_beside(around[at + 1:]))
+        node = node.parent
+    return "\n".join(text for part in (*reversed(before), _blocks(best), *after) for text in part)
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -178,6 +178,17 @@ def test_page_text_within_elements_named_like_side_elements(page):
     assert page_text.main_text(page.format(f"<p>{text}</p>")) == text
 
 
+def test_page_text_keeps_short_parts_of_a_split_article():
+    long = "The river rose in the night, and by morning, as feared, the lower meadow was under water. " * 5
+    page = (f"<div><div><h1>Flood</h1></div><div>Intro <i>text</i><div><p>{long}</p><p>{long}</p><p>{long}</p></div>"
+            "<section>Short.</section><ul><li>One<li>Two</ul><table><tr><td>7</table><blockquote>Said</blockquote>"
+            "<pre>x = 1</pre><h4>Later</h4>Closing words<div><a href=/>Home</a> <a href=/b>Blog</a></div></div>"
+            "<div><p>The end.</div></div>")
+    assert page_text.main_text(page).split("\n") == [
+        "Flood", "Intro text", *[long.strip()] * 3, "Short.", "One", "Two", "7", "Said", "x = 1", "Later",
+        "Closing words", "The end."]
+
+
 def test_languages_and_toxicity_learn(spark):
     endings = {"en": "ing", "de": "ung", "fr": "eux", "es": "ado"}
     rows = [(i, " ".join(w + end for w in prose(i, 30).split()).replace("1", "x"), lang)
