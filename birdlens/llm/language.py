@@ -161,8 +161,8 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str
                     sums = np.concatenate([[0.0], np.cumsum(np.where(used, table[:, i][slot], 0), dtype=np.float64)])
                     margins[:, i] = np.diff(sums[ends]) / np.maximum(1, counts) + model.bias[i]
                 lang, sure = _decide(model, margins)
-                for i in np.flatnonzero(counts < 4 * GRAM):   # only these can be without letters of any script
-                    if not has_letter(texts[int(i)].as_py()):
+                for i, text in enumerate(texts):
+                    if not has_letter(text.as_py()):
                         lang[i], sure[i] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(lang, pa.string()),
                                               pa.array(sure, pa.float64())], names=[*kept, lang_col, score_col])

@@ -192,12 +192,13 @@ def test_page_text_keeps_short_parts_of_a_split_article():
 def test_languages_and_toxicity_learn(spark):
     endings = {"en": "ing", "de": "ung", "fr": "eux", "es": "ado"}
     rows = [(i, " ".join(w + end for w in prose(i, 30).split()).replace("1", "x"), lang)
-            for i, (lang, end) in enumerate(list(endings.items()) * 60)] + [(900, None, None), (901, "12 ?!", "en")]
+            for i, (lang, end) in enumerate(list(endings.items()) * 60)] + [
+                (900, None, None), (901, "12 ?!", "en"), (902, "★★★★★", None), (903, "😀 😀 😀 😀", None), (904, "—" * 40, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit(docs.filter("doc_id % 4 != 2 or doc_id > 200"))
     found = {r["doc_id"]: r["lang_pred"] for r in language.predict(docs, model).collect()}
-    assert found.pop(900) == found.pop(901) == "und"
-    assert np.mean([found[i] == lang for i, _, lang in rows[:-2]]) > 0.95
+    assert {found.pop(i) for i in range(900, 905)} == {"und"}
+    assert np.mean([found[i] == lang for i, _, lang in rows[:-5]]) > 0.95
     # "grumblefoo" stands for an insult
     texts = [(i, prose(i, 40) + (" grumblefoo grumblebar" if i % 10 == 0 else "")) for i in range(600)] + [(900, None)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
