@@ -4,18 +4,18 @@
    hashes.  Documents with equal sets are represented by one of them.
 2. Inverted lists of retained values bring together documents that share one.
    Two sets of similarity s share none of their m smallest values with
-   probability (1 - s)^m at most: 1e-6 and less for the values used here.
+   probability (1 - s)^m at most: 3e-6 and less for the values used here.
 3. Inside a list the sketch of the union estimates the similarity of two
    documents; what is clearly too low goes.
 4. The exact Jaccard similarity of whole sets confirms each link.
 
 A value that more than ``FREQUENT`` documents retain comes from a passage that
-many texts share.  Documents that also retain enough rarer values are found by
-those alone.  The others, copies of one text in their thousands, are compared in
-blocks by their exact sets: first within each block, then every document outside
-the list's main component against all blocks.  Both passes return a spanning
-forest, not pairs, so the output grows with the documents and no link that joins
-two components is missed.
+many texts share.  All documents that retain it are compared by their exact sets,
+in lists of similar set size, as sets of too different sizes cannot reach the
+threshold.  A list is compared in blocks: first within each block, then every
+document outside the list's main component against all blocks.  Both passes return
+a spanning forest, not pairs, so the output grows with the documents and no link
+that joins two components is missed.
 
 Defined results: null texts and texts without words have an empty set and are
 linked with nothing; rows that share an id count as one document, which has the
@@ -25,12 +25,13 @@ links of each; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from birdlens.llm.common import stored
@@ -121,14 +122,21 @@ def _similar_in_lists(percent: int):
     return walk
 
 
-def _common(asking: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
-    """Number of hashes that each asking set shares with each other set."""
-    hashes, column = np.unique(np.concatenate([*asking, *others]), return_inverse=True)
+def _common(asking: list[np.ndarray], others: list[np.ndarray], ids: np.ndarray) -> np.ndarray:
+    """Number of hashes that each asking set shares with each other set of another id."""
+    hashes = np.concatenate([*asking, *others])
     owner = np.repeat(np.arange(len(asking) + len(others)), [len(s) for s in (*asking, *others)])
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    holder = ids[owner]
+    # most hashes belong to one document only and are shared with none
+    shared = np.minimum.reduceat(holder, starts) != np.maximum.reduceat(holder, starts)
+    sizes = np.diff(np.append(starts, len(hashes)))
+    owner = owner[np.repeat(shared, sizes)]
+    column = np.repeat(np.arange(shared.sum()), sizes[shared])
     total = np.zeros((len(asking), len(others)), np.float32)
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    for start in range(0, len(hashes), 4096):
+    for start in range(0, int(shared.sum()), 4096):
         a, b = np.searchsorted(column, (start, start + 4096))
         holds = np.zeros((len(asking) + len(others), 4096), np.float32)
         holds[owner[a:b], column[a:b] - start] = 1
@@ -151,7 +159,7 @@ def _forest(percent: int):
         if 0 < asking < len(ids) and label.any():
             sets = [np.frombuffer(s, np.int64) for s in rows["hashes"]]
             n = np.array([len(s) for s in sets])
-            common = _common(sets[:asking], sets[asking:])
+            common = _common(sets[:asking], sets[asking:], ids)
             linked = 100 * common >= percent * (n[:asking, None] + n[asking:] - common)
             for i in range(asking):
                 for j in np.flatnonzero(linked[i] & (label[asking:] != label[i])) + asking:
@@ -162,6 +170,12 @@ def _forest(percent: int):
     return join
 
 
+def _size_bands(n: Column, percent: int) -> Column:
+    """One or two numbers; sets whose sizes allow a similarity of ``percent`` have one in common."""
+    steps = F.log(n) / math.log(100 / min(percent, 99))     # similar sets are one step apart at most
+    return F.array_distinct(F.array(F.floor(steps / 2), F.floor((steps + 1.001) / 2)))
+
+
 def _exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
 
@@ -195,17 +209,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     index = leaders.select("id", "n", F.explode(F.slice("sketch", 1, INDEXED)).alias("value"))
     lists = stored(index.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "lists")
     index = stored(index.join(lists, "value"), "index")
-    mostly_frequent = (index.filter(F.col("members") > FREQUENT).groupBy("id", "n").count()
-                       .filter(F.col("count") * 2 > F.least(F.col("n"), F.lit(INDEXED))).select("id"))
     rare = index.filter(F.col("members") <= FREQUENT).select("value", "id")
     pairs = (rare.join(leaders, "id").select("value", "id", "n", "sketch")
              .repartition("value").sortWithinPartitions("value")
              .mapInArrow(_similar_in_lists(percent), "a long, b long").distinct())
     pairs = stored(pairs, "pairs")
     nth = F.row_number().over(Window.partitionBy("id").orderBy("value"))
-    frequent = stored(index.filter(F.col("members") > FREQUENT).join(mostly_frequent, "id", "left_semi")
-                      .select("id", "value", nth.alias("nth")).filter(F.col("nth") <= INDEXED // 2)
-                      .select("id", "value"), "frequent")
+    frequent = stored(index.filter(F.col("members") > FREQUENT)
+                      .select("id", "value", "n", nth.alias("nth")).filter(F.col("nth") <= INDEXED // 2)
+                      .select("id", "value", F.explode(_size_bands(F.col("n"), percent)).alias("band"))
+                      .select("id", F.xxhash64("value", "band").alias("value")), "frequent")
 
     # exact similarities
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(frequent.select("id")).distinct()

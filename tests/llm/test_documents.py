@@ -6,10 +6,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from birdlens.llm import exact_dedup, language, mixing, near_dedup, packing, page_text, personal_data, token_files, toxicity
+from birdlens.llm.shingles import shingle_sets
 
 WORDS = "river stone cloud amber violet north winter lantern meadow copper silent harbour maple orbit".split()
 
@@ -85,6 +87,17 @@ def test_frequent_lists_find_large_groups(spark):
     assert {r["component_id"]: r["count"] for r in got.groupBy("component_id").count().collect()} == {0: 650, 700: 1}
 
 
+def test_frequent_passage_links_documents_with_rare_values_of_their_own(spark):
+    passage = prose(20, 200)
+    shared = set(next(shingle_sets(pa.array([passage]), 5)).tolist())
+    # half of the smallest hashes come from the document's own fifth
+    own = next(t for t in (f"{passage} {prose(seed, 49)}" for seed in range(1000, 9000))
+               if len(shared.intersection(next(shingle_sets(pa.array([t]), 5))[:16].tolist())) <= 8)
+    rows = [(0, passage), (1, own), *((i, f"{passage} {prose(i, 110)}") for i in range(100, 500))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=5, percent=80)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i for i, _ in rows} | {1: 0}
+
+
 def test_mix_meets_targets(spark, docs, no_docs):
     rows = [(i, "w " * (1 + i * 7 % 90), ["a", "b", "c", None][min(3, i % 7)]) for i in range(900)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
