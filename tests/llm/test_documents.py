@@ -132,6 +132,15 @@ def test_context_and_checksums_decide(spark):
     assert got == {1: ["iban"], 2: [], 3: ["national_id"], 4: []}
 
 
+def test_account_number_ends_before_the_next_word(spark):
+    # made-up account numbers with valid check digits
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"]
+    rows = [(i, f"Pay {number} {after}") for i, (number, after) in enumerate(zip(numbers, ("EUR 20", "BIC", "2024")))]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [rows[r["doc_id"]][1][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "iban"]
+            for r in got} == {i: [number] for i, number in enumerate(numbers)}
+
+
 def ids_of(file, text, end):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
     tokenizer.encode_special_tokens = True
