@@ -112,22 +112,24 @@ def round_shares(rows: DataFrame, largest: int, seed: int = 0, bundle: int = BUN
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+                weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0,
+                carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: how many copies of it the mix takes.
 
-    Columns: the id, ``size`` (words), ``source_size``, ``target``, ``copies``
-    and ``taken`` (words, repeats counted).
+    Columns: the id, the ``carried`` columns of ``docs``, ``size`` (words),
+    ``source_size``, ``target``, ``copies`` and ``taken`` (words, repeats counted).
     """
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                               count_words(F.col(text_col)).alias("size")), "mix-sizes")
+                               count_words(F.col(text_col)).alias("size"),
+                               F.xxhash64(text_col).alias("content"), *carried), "mix-sizes")
     per_source = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                        weights, max_copies), "mix-targets")
     ratio = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     rows = (sized.withColumnRenamed("source", "own").join(per_source, F.col("own").eqNullSafe(F.col("source")))
-            .select("id", "source", "size", "source_size", "target", F.floor(ratio).alias("whole"),
+            .select("id", "source", "size", "content", *carried, "source_size", "target", F.floor(ratio).alias("whole"),
                     (ratio - F.floor(ratio)).alias("share")))
     # rows with one id differ in their number among the rows of that id
-    nth = F.row_number().over(Window.partitionBy("id").orderBy("source", "size"))
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("source", "size", "content"))
     rows = stored(rows.withColumn("row_id", F.xxhash64("id", nth)), "mix-rows")
     open_rows = rows.filter("size > 0 and share > 0").select(
         "source", "row_id", F.col("size").cast("double").alias("size"), "share")
@@ -135,7 +137,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rounded = round_shares(open_rows, largest, seed).withColumnRenamed("row_id", "rounded_id")
     copies = F.col("whole") + F.when(F.col("taken"), 1).otherwise(0)
     return (rows.join(rounded, F.col("row_id") == F.col("rounded_id"), "left")
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
+            .select(F.col("id").alias(id_col), *carried, "size", "source_size", "target",
                     F.when(F.col("size") > 0, copies).otherwise(0).cast("int").alias("copies"))
             .withColumn("taken", F.col("copies") * F.col("size")))
 
@@ -147,12 +149,10 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
-    """``docs`` with every row as many times as the mix takes it.
-
-    Rows that share an id are taken alike, as often as the one taken most.
-    """
-    copies = (mix_sources(docs, id_col, text_col, source_col, weights, max_copies, seed)
-              .groupBy(F.col(id_col).alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-              .filter("mixed_copies > 0"))
-    return (docs.join(copies, F.col(id_col) == F.col("mixed_id"))
-            .withColumn("mixed_id", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(*docs.columns))
+    """``docs`` with every row as many times as the mix takes it."""
+    # stored, so that a row keeps its number
+    rows = stored(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mix-documents")
+    copies = (mix_sources(rows, id_col, text_col, source_col, weights, max_copies, seed, carried=("mix_row",))
+              .filter("copies > 0").select(F.col("mix_row").alias("taken_row"), F.col("copies").alias("taken_copies")))
+    return (rows.join(copies, F.col("mix_row") == F.col("taken_row"))
+            .withColumn("taken_row", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).select(*docs.columns))

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from birdlens.llm import exact_dedup, language, mixing, near_dedup, packing, page_text, personal_data, token_files, toxicity
@@ -113,6 +114,14 @@ def test_mix_meets_targets(spark, docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mix_takes_rows_without_an_id_or_with_a_shared_one(spark):
+    rows = [(None if i % 2 else 7, "w " * (1 + i % 5), "ab"[i % 3 == 0]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = lambda found: sorted((r["doc_id"] or 0, r["n"]) for r in found.groupBy("doc_id").agg(F.sum("n").alias("n")).collect())
+    want = words(mixing.mix_sources(docs).withColumnRenamed("taken", "n"))
+    assert len(want) == 2 and words(mixing.take_mix(docs).withColumn("n", mixing.count_words(F.col("text")))) == want
+
+
 def test_personal_data(docs, no_docs):
     spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]]
              for r in personal_data.find_personal_data(docs).collect()}
