@@ -15,8 +15,13 @@ from birdlens.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the predicted language; documents without a language go."""
+    """Sets ``lang`` to the predicted language; documents without a language go.
+
+    If no document has a label to learn from, only those without letters go.
+    """
     model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.predict(docs, model, lang_col="predicted lang", score_col="lang score")
     return (found.filter(F.col("predicted lang") != language.UNKNOWN)
             .withColumn("lang", F.col("predicted lang")).select(*docs.columns))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from birdlens.llm import exact_dedup, language, mixing, near_dedup, packing, page_text, personal_data, token_files, toxicity
 from birdlens.llm.shingles import shingle_sets
 
@@ -238,3 +239,9 @@ def test_languages_and_toxicity_learn(spark):
     scores = {r["doc_id"]: r["score"] for r in toxicity.predict(docs, model).collect()}
     assert np.mean([(scores[i] >= 0.5) == (i % 10 == 0) for i in range(400, 600)]) > 0.95
     assert scores[900] < 0.5
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "plain words", None), (2, "你好", None), (3, "12 ?!", None), (4, None, None), (5, "★★★★★", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.identify_language(spark, docs, "").collect()) == rows[:2]
