@@ -41,3 +41,28 @@ def extended_schema(df: DataFrame, columns: list[str], added: str) -> StructType
     new = [pair.rsplit(" ", 1) for pair in added.split("; ")]
     return StructType([*df.select(*[f"`{c}`" for c in columns]).schema.fields,
                        *[StructField(name, StructType.fromDDL(f"x {kind}")["x"].dataType) for name, kind in new]])
+
+
+def all_finite(vector: Column) -> Column:
+    """Whether a vector is there and every entry is a finite number."""
+    size = lambda v: F.abs(v.cast("double"))
+    return F.coalesce(F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (size(v) < float("inf"))), F.lit(False))
+
+
+def full_vectors(rows: DataFrame, vector_col: str) -> tuple[DataFrame, int]:
+    """The rows whose vector is finite and has as many entries as the longest, and that number (0: no rows)."""
+    rows = rows.filter(all_finite(F.col(vector_col)))
+    size = rows.agg(F.max(F.size(vector_col))).first()[0] or 0
+    return rows.filter(F.size(vector_col) == size), size
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows``, written once, with ``index`` from 0 without gaps."""
+    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = stored(rows.select("*", F.spark_partition_id().alias("part"), within.alias("place")), "numbered")
+    before, offsets = 0, []
+    for part, size in sorted(map(tuple, rows.groupBy("part").count().collect())):   # a row for each task
+        offsets.append((part, before))
+        before += size
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(offsets, "part int, before long"))
+    return rows.join(offsets, "part").withColumn("index", F.col("before") + F.col("place")).drop("part", "place", "before")
