@@ -22,4 +22,5 @@ def ingest_folder(spark: SparkSession, folder: str, work: str | None = None,
     lines = read_lines(spark, folder, stream=True, max_files_per_trigger=max_files_per_trigger)
     I.run_to_end(I.start_ingest(lines, f"{work}/store", f"{work}/checkpoint", spec=I.LINES,
                                 rejects_path=f"{work}/rejects", trigger={"availableNow": True}))
-    return scan_tweets(spark, f"{work}/store"), spark.read.parquet(f"{work}/rejects")
+    refused = spark.read.parquet(f"{work}/rejects").select("path", "line_no", "value", "reason")
+    return scan_tweets(spark, f"{work}/store"), refused

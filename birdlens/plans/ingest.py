@@ -61,8 +61,7 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
 def ingest_drop_seen(spark: SparkSession, base: str) -> DataFrame:
     """Topic ingest that also drops ids already in ``tweet_store``.
 
-    Each batch probes a Bloom filter of the store's ids and confirms every hit
-    against the real ids.
+    Each batch asks a filter of the store's ids and confirms every hit against the ids themselves.
     """
     use_utc(spark)
     work = new_work_dir(spark, "ingest-drop-seen")

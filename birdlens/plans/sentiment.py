@@ -9,14 +9,16 @@ from pyspark.sql.window import Window
 
 from birdlens.functions import sentiment as S
 from birdlens.functions import sentiment_model
-from birdlens.operators.current import latest_patches
+from birdlens.operators.current import merge_patches
 from birdlens.plans.store_metrics import current_store, store_and_patches
 from birdlens.schemas import STORED_COLUMNS, STORED_SCHEMA, PATCH_SCHEMA
-from birdlens.session import new_work_dir
-from birdlens.sources.store import read_patch_log
+from birdlens.session import new_work_dir, use_utc
+from birdlens.sources.store import create_store, read_copies, scan_tweets
 from birdlens.sources.tables import read_table, stream_path, table_path
-from birdlens.streaming.enrich import start_sentiment_stream, with_sentiment
-from birdlens.streaming.ingest import run_to_end
+from birdlens.sources.topic import read_topic
+from birdlens.streaming.enrich import with_sentiment
+from birdlens.streaming.ingest import run_to_end, start_ingest
+from birdlens.streaming.labelling import read_labels, start_labelling, with_labels
 
 
 def sentence_split(spark: SparkSession, base: str) -> DataFrame:
@@ -44,39 +46,43 @@ def backfill(spark: SparkSession, base: str, scorer: S.Scorer | None = None) ->
     return with_sentiment(current_store(spark, base), scorer).select(*STORED_COLUMNS)
 
 
-def change_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stream of current ``_id, fullText, sentiment`` rows of the store.
-
-    Stored tweets stream in and take their latest patch, if any (a
-    stream-static join); ids known only to the patch log stream in from it,
-    as of their latest patch.
-    """
-    store, patches = store_and_patches(spark, base)
-    latest = latest_patches(patches, {"fullText": F.col("fullText"),
-                                      "sentiment": F.col("sentiment"),
-                                      "batch_id": F.col("batch_id")})
-    stored = (spark.readStream.schema(STORED_SCHEMA)
-              .parquet(stream_path(table_path(base, "tweet_store"))).select(*["_id", "fullText", "sentiment"]))
-    has = F.col("p").isNotNull()
-    stored_now = stored.join(latest, "_id", "left").select(
-        "_id",
-        F.when(has, F.col("p.fullText")).otherwise(F.col("fullText")).alias("fullText"),
-        F.when(has, F.col("p.sentiment")).otherwise(F.col("sentiment")).alias("sentiment"))
-    only_patched = (latest.join(store.select("_id"), "_id", "left_anti")
-                    .select("_id", F.col("p.batch_id").alias("batch_id")))
-    patch_rows = (spark.readStream.schema(PATCH_SCHEMA)
-                  .parquet(stream_path(table_path(base, "sentiment_patches"))))
-    patched_now = patch_rows.join(only_patched, ["_id", "batch_id"]).select("_id", "fullText", "sentiment")
-    return stored_now.unionByName(patched_now)
+def stored_streams(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """``tweet_store`` and ``sentiment_patches`` as streams."""
+    read = lambda name, schema: spark.readStream.schema(schema).parquet(stream_path(table_path(base, name)))
+    return read("tweet_store", STORED_SCHEMA), read("sentiment_patches", PATCH_SCHEMA)
 
 
 def enrich(spark: SparkSession, base: str, scorer: S.Scorer | None = None) -> DataFrame:
-    """Stream unscored current tweets through the scorer; returns the patches written."""
-    work = new_work_dir(spark, "sentiment-enrich")
-    q = start_sentiment_stream(change_stream(spark, base), f"{work}/patches", scorer,
-                               trigger={"availableNow": True})
-    run_to_end([q])
-    return read_patch_log(spark, f"{work}/patches").select("_id", "fullText", "sentiment")
+    """Stream the store and its patch log through the scorer; returns the labels of unscored tweets."""
+    labels = f"{new_work_dir(spark, 'sentiment-enrich')}/labels"
+    run_to_end([start_labelling(*stored_streams(spark, base), labels, scorer, trigger={"availableNow": True})])
+    unscored = current_store(spark, base).where(F.col("sentiment").isNull()).select("_id", "fullText")
+    return unscored.join(read_labels(spark, labels), "_id")
+
+
+def ingest_and_label(spark: SparkSession, base: str, scorer: S.Scorer | None = None) -> DataFrame:
+    """The whole system: one stream stores the topic's new tweets while another labels what has no sentiment.
+
+    The store starts with ``tweet_store``, and ``sentiment_patches`` is a log that others may
+    write to meanwhile.  Returns the store once the topic is read and every tweet has a label.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "ingest-and-label")
+    store, labels = f"{work}/store", f"{work}/labels"
+    create_store(spark, store)
+    stored, patches = stored_streams(spark, base)
+    tweets = read_copies(spark, store).unionByName(stored, allowMissingColumns=True)
+    labelling = start_labelling(tweets, patches, labels, scorer, trigger={"processingTime": "2 seconds"})
+    try:
+        run_to_end(start_ingest(read_topic(spark, table_path(base, "tweet_records")), store, f"{work}/checkpoint",
+                                rejects_path=f"{work}/rejects", trigger={"availableNow": True},
+                                known=[table_path(base, "tweet_store")]))
+        labelling.processAllAvailable()
+    finally:
+        labelling.stop()
+    first, log = store_and_patches(spark, base)
+    current = merge_patches(first.unionByName(scan_tweets(spark, store)), log)
+    return with_labels(current, read_labels(spark, labels))
 
 
 def label_agreement(spark: SparkSession, base: str, scorer: S.Scorer | None = None) -> DataFrame:
