@@ -3,16 +3,19 @@
 1. Each text becomes a set of word shingles; a sketch keeps the set's smallest
    hashes.  Documents with equal sets are represented by one of them.
 2. Inverted lists of retained values bring together documents that share one.
-   Two sets of similarity s share none of their m smallest values with
-   probability (1 - s)^m at most: 3e-6 and less for the values used here.
+   A value that more than ``FREQUENT`` documents retain comes from a passage that many
+   texts share, so each document is listed under its rarest values: sketches that have
+   most values in common can't have all of their rarest ones apart.  A sketch that is
+   the whole set is listed under as many as the threshold allows to differ, and a few
+   more; a longer one under up to ``INDEXED``, or ``INDEXED_RARE`` if it holds frequent
+   values.  A link at the threshold is lost with a probability of about 1 in 100,000.
 3. Inside a list the sketch of the union estimates the similarity of two
    documents; what is clearly too low goes.
 4. The exact Jaccard similarity of whole sets confirms each link.
 
-A value that more than ``FREQUENT`` documents retain comes from a passage that
-many texts share.  All documents that retain it are compared by their exact sets,
-in lists of similar set size, as sets of too different sizes cannot reach the
-threshold.  A list is compared in blocks: first within each block, then every
+Only documents made up mostly of shared passages are left in long lists.  They are compared
+by their exact sets, in lists of similar set size, as sets of too different sizes cannot
+reach the threshold.  A list is compared in blocks: first within each block, then every
 document outside the list's main component against all blocks.  Both passes return
 a spanning forest, not pairs, so the output grows with the documents and no link
 that joins two components is missed.
@@ -31,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birdlens.llm.common import stored
@@ -42,8 +45,11 @@ from birdlens.sources.tables import read_table
 
 SKETCH = 64      # retained values
 INDEXED = 16     # of them in the inverted lists
+INDEXED_RARE = 30        # if some are frequent
+INDEXED_FREQUENT = 8     # frequent ones of a sketch, where the others don't suffice
 FREQUENT = 200   # documents that make a value frequent
-BLOCK = 500      # documents compared at once in a frequent list
+BLOCK = 500      # documents compared at once in a long list
+BLOCK_HASHES = 250_000   # of these documents on average
 BROADCAST_IDS = 2_000_000   # 16 MB of ids
 LEEWAY = 0.18    # four standard deviations of an estimate from SKETCH values at most
 
@@ -176,6 +182,23 @@ def _size_bands(n: Column, percent: int) -> Column:
     return F.array_distinct(F.array(F.floor(steps / 2), F.floor((steps + 1.001) / 2)))
 
 
+def _inverted_lists(leaders: DataFrame, percent: int) -> DataFrame:
+    """id, n and value: each document under its rarest retained values."""
+    values = leaders.select("id", F.explode("sketch").alias("value"))
+    common = stored(values.groupBy("value").agg(F.count(F.lit(1)).alias("documents"))
+                    .filter(F.col("documents") > FREQUENT), "common-values")
+    held = values.join(common, "value").groupBy("id").agg(F.collect_list(F.struct("documents", "value")).alias("common"))
+    rows = leaders.join(held, "id", "left").select(
+        "id", "n", F.coalesce(F.array_sort("common")["value"], F.array().cast("array<bigint>")).alias("common"), "sketch")
+    rows = rows.withColumn("rare", F.array_except("sketch", "common"))
+    most = F.when(F.size("common") > 0, INDEXED_RARE).otherwise(INDEXED)
+    rows = rows.withColumn("wanted", F.least(most, (F.floor(F.col("n") * (100 - percent) / 100) + 4).cast("int")))
+    missing = F.greatest(F.lit(0), F.col("wanted") - F.size("rare"))
+    missing = F.when(F.col("n") > SKETCH, F.least(F.lit(INDEXED_FREQUENT), missing)).otherwise(missing)
+    listed = F.concat(F.slice("rare", F.lit(1), F.col("wanted")), F.slice("common", F.lit(1), missing))
+    return rows.select("id", "n", F.explode(listed).alias("value"))
+
+
 def _exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
 
@@ -206,7 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("s")).select("s.*"), "leaders")
 
     # inverted lists
-    index = leaders.select("id", "n", F.explode(F.slice("sketch", 1, INDEXED)).alias("value"))
+    index = stored(_inverted_lists(leaders, percent), "values")
     lists = stored(index.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "lists")
     index = stored(index.join(lists, "value"), "index")
     rare = index.filter(F.col("members") <= FREQUENT).select("value", "id")
@@ -214,11 +237,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .repartition("value").sortWithinPartitions("value")
              .mapInArrow(_similar_in_lists(percent), "a long, b long").distinct())
     pairs = stored(pairs, "pairs")
-    nth = F.row_number().over(Window.partitionBy("id").orderBy("value"))
     frequent = stored(index.filter(F.col("members") > FREQUENT)
-                      .select("id", "value", "n", nth.alias("nth")).filter(F.col("nth") <= INDEXED // 2)
-                      .select("id", "value", F.explode(_size_bands(F.col("n"), percent)).alias("band"))
-                      .select("id", F.xxhash64("value", "band").alias("value")), "frequent")
+                      .select("id", "value", "n", F.explode(_size_bands(F.col("n"), percent)).alias("band"))
+                      .select("id", "n", F.xxhash64("value", "band").alias("value")), "frequent")
 
     # exact similarities
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(frequent.select("id")).distinct()
@@ -245,12 +266,14 @@ def _frequent_links(frequent: DataFrame, sets: DataFrame, found: DataFrame, perc
     """Links between components that documents in frequent lists add."""
     rows = (frequent.join(found, "id", "left")
             .withColumn("component_id", F.coalesce("component_id", "id")))
-    sizes = rows.groupBy("value", "component_id").count()
-    main = (sizes.groupBy("value").agg(F.max_by("component_id", "count").alias("main"), F.max("count").alias("most"),
-                                       F.sum("count").alias("members"), F.count(F.lit(1)).alias("components"))
+    # what a block may hold, in shares of a block: documents and hashes
+    load = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_HASHES)
+    sizes = rows.groupBy("value", "component_id").agg(load.alias("load"))
+    main = (sizes.groupBy("value").agg(F.max_by("component_id", "load").alias("main"), F.max("load").alias("most"),
+                                       F.sum("load").alias("all"), F.count(F.lit(1)).alias("components"))
             .filter("components > 1")
-            .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
-            .withColumn("ask_blocks", F.ceil((F.col("members") - F.col("most")) / BLOCK).cast("int")))
+            .withColumn("blocks", F.ceil("all").cast("int"))
+            .withColumn("ask_blocks", F.greatest(F.lit(1), F.ceil(F.col("all") - F.col("most"))).cast("int")))
     in_blocks = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     rows = rows.join(main, "value")
@@ -271,8 +294,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the smallest id of each component."""
     found = near_duplicates(docs, id_col, text_col, width, percent)
-    dropped = found.filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    dropped = found.filter(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    return docs.join(dropped, id_col, "left_anti")
 
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birdlens.llm.common import stored
-from birdlens.llm.tokenize import encoder, small_batches, tokenizer_file
+from birdlens.llm.tokenize import BATCH_BYTES, encoder, small_batches, tokenizer_file
 from birdlens.sources.tables import read_table
 
 GROUP = 50_000  # short pieces that one task packs together
@@ -39,14 +39,14 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, length: int,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most_bytes=BATCH_BYTES):
             rows = []
-            for doc_id, ids in zip(batch.column("id").to_pylist(), words.encode(batch.column("text").to_pylist())):
-                ids += end
-                n = len(ids) // 4
+            ids, texts = words.encode(batch.column("text"), end_id)
+            texts = texts.tolist()
+            for doc_id, at, to in zip(batch.column("id").to_pylist(), texts, texts[1:]):
+                n = to - at
                 borders = [0, *range(n % length or length, n + 1, length)]
-                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
+                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[at + a:at + b]))
                          for i, (a, b) in enumerate(zip(borders, borders[1:]))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from birdlens.llm.common import shuffle_partitions, stored
-from birdlens.llm.tokenize import encoder, small_batches, tokenizer_file
+from birdlens.llm.tokenize import BATCH_BYTES, encoder, small_batches, tokenizer_file
 from birdlens.session import new_work_dir
 from birdlens.sources.tables import read_table
 
@@ -36,11 +36,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in small_batches(batches):
-            ids = [x + end for x in words.encode(batch.column("text").to_pylist())]
-            ends = np.cumsum([0, *[len(x) // 4 for x in ids]], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+        for batch in small_batches(batches, most_bytes=BATCH_BYTES):
+            ids, borders = words.encode(batch.column("text"), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids.view("<i4")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -2,9 +2,11 @@
 
 Byte-pair encoding never crosses the border between a word and the white space or
 full stop after it, so a text can be encoded piece by piece.  Words repeat, and
-each worker encodes a word once and keeps its ids; that is several times faster
-than encoding every text from scratch and gives the same ids.  A text with
-control characters or unusual spaces is encoded in one go instead.
+each worker encodes a word once and keeps its ids.  Texts are cut into pieces, the
+pieces looked up and their ids put together for a whole batch at once; that is many
+times faster than encoding every text from scratch and gives the same ids.  A text
+with control characters, unusual spaces or the name of one of the tokenizer's special
+tokens is encoded in one go instead.
 
 The file is read on the executors, so its path must exist on every machine.
 """
@@ -20,17 +22,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEEP_WORDS = 1_000_000   # words whose ids a worker holds before it starts afresh
-KEEP_LENGTH = 40       # longer pieces are encoded each time
+from birdlens.llm.shingles import column_bytes
+
+KEEP_WORDS = 1_000_000   # words whose ids a worker holds before it forgets the rare ones
+KEEP_IDS = 8_000_000     # and ids in all of them
+BATCH_BYTES = 8_000_000  # of text cut and looked up at once
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-WORD = rf" ?[{LETTERS}]++(?=[ .,\n]|\Z)"
-# a word, a full stop or comma, a line break before a word, other text up to the next space
-PIECES = re.compile(rf"{WORD}|[.,]++(?=[ \n]|\Z)|\n(?=[{LETTERS}])| ?\S+|\s+\S*")
 PLAIN_WORD = re.compile(rf" ?[{LETTERS}]+\Z")
-UNUSUAL = re.compile(r"[\x00-\x08\x0b-\x1f\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]")
+UNUSUAL = r"[\x00-\x08\x0b-\x1f\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
 
 _encoders: dict[str, "Encoder"] = {}
+_BYTES = np.arange(256)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,51 +41,161 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | (data == 10) | (data == 9)
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return ((data | 32) - 97).astype(np.uint8) < 26
+
+
+def _pieces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts start, given all their bytes and where each text starts.
+
+    A piece is white space with what follows it up to the next white space; commas and full
+    stops at its end are a piece of their own after a plain word, and so is a single line
+    break before a letter.
+    """
+    n = len(data)
+    first = np.zeros(n + 1, bool)                 # starts of texts
+    first[ends] = True
+    blank = np.ones(n + 2, bool)                  # blank[i + 1] is that of byte i
+    blank[1:-1] = _is_blank(data)
+    before, here = blank[:-2] | first[:-1], blank[1:-1]
+    starts = first[:-1] | here & ~before
+    # runs without white space
+    run = np.flatnonzero(~here & before)
+    after = np.flatnonzero(~here & (blank[2:] | first[1:])) + 1
+    # the commas and full stops that end a run, and whether the rest of it is letters
+    stopped = np.isin(data[after - 1], [44, 46])
+    begin, after = run[stopped], after[stopped]
+    last = after.copy()
+    going = np.arange(len(last))
+    while len(going):
+        last[going] -= 1
+        going = going[(last[going] > begin[going]) & np.isin(data[last[going] - 1], [44, 46])]
+    others = np.zeros(n + 1, np.int32)
+    np.cumsum(~_is_letter(data), out=others[1:])
+    word = (last > begin) & (others[last] == others[begin])
+    ended = np.isin(data[np.minimum(after, n - 1)], [10, 32]) | first[after]
+    starts[last[word & ended]] = True
+    # a line break alone before a letter
+    alone = run[(run > 0) & ~first[run] & _is_letter(data[run])]
+    alone = alone[(data[alone - 1] == 10) & ((alone < 2) | ~blank[alone - 1] | first[alone - 1])]
+    starts[alone] = True
+    return np.flatnonzero(starts)
+
+
 class Encoder:
-    """Ids of texts as little-endian unsigned 32-bit integers."""
+    """Ids of the texts of a column, as the tokenizer gives them without added tokens."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True      # their names are ordinary text here
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([UNUSUAL, *map(re.escape, names)]), re.IGNORECASE)
+        # bytes without which a text can't need that: control characters, starts of unusual spaces and of names
+        self.suspect = (_BYTES < 9) | (_BYTES > 10) & (_BYTES < 32) | np.isin(_BYTES, [0x7F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
+        for name in names:
+            self.suspect[[ord(c) for c in (name[0].lower(), name[0].upper()) if ord(c) < 128]] = True
+            self.suspect[128:] |= ord(name[0]) >= 128
         self.comma = self._ids(",")
-        self.known: dict[str, bytes] = {}
+        # some tokenizers ignore white space between words and the case of letters
+        self.folds = all(self._ids(odd).tolist() == self._ids(plain).tolist() for odd, plain in
+                         ((" The", "the"), ("\n\n Qzxj", "qzxj"), ("LANGUAGE \t", "language"), (" \n", "")))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = np.zeros(0, "<u4")              # of all known pieces, one after the other
+        self.ends = np.zeros(1, np.int64)
+        self.used = np.zeros(0, np.int64)          # batches that a piece was in
+
+    def _tidy(self) -> None:
+        """Forget the pieces that only one batch had; all, if that isn't enough."""
+        kept = np.flatnonzero(self.used > 1)
+        first, size = self.ends[kept], self.ends[kept + 1] - self.ends[kept]
+        if len(kept) > KEEP_WORDS // 2 or size.sum() > KEEP_IDS // 2:
+            self._forget()
+            return
+        names = list(self.known)
+        self.known = {names[i]: k for k, i in enumerate(kept.tolist())}
+        self.ends = np.concatenate([[0], np.cumsum(size)])
+        self.ids = self.ids[np.repeat(first - self.ends[:-1], size) + np.arange(self.ends[-1])]
+        self.used = np.ones(len(kept), np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of each piece; plain words are encoded together with commas between."""
+    def _learn(self, pieces: list[str]) -> None:
+        """Keep the ids of new pieces; plain words are encoded together with commas between."""
         words = [p for p in pieces if PLAIN_WORD.match(p)]
-        learnt = {p: self._ids(p).tobytes() for p in pieces.difference(words)}
+        parts, sizes = [], []
         for i in range(0, len(words), 5000):
             some = words[i:i + 5000]
             ids = self._ids(",".join(some) + ",")
-            start = 0
-            for word, end in zip(some, np.flatnonzero(ids == self.comma[0]).tolist(), strict=True):
-                learnt[word] = ids[start:end].tobytes()
-                start = end + 1
-        return learnt
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text counts as empty."""
-        split = [None if UNUSUAL.search(t or "") else PIECES.findall(t or "") for t in texts]
-        new = set().union(*[p for p in split if p]) - self.known.keys()
-        if len(self.known) + len(new) > KEEP_WORDS:
-            self.known = {}
-            new = set().union(*[p for p in split if p])
-        learnt = self._learn(new)
-        self.known.update((p, ids) for p, ids in learnt.items() if len(p) <= KEEP_LENGTH)
-        long = {p: ids for p, ids in learnt.items() if len(p) > KEEP_LENGTH}
-        out = []
-        for text, pieces in zip(texts, split, strict=True):
-            if pieces is None:
-                out.append(self._ids(text).tobytes())
-            elif long:
-                out.append(b"".join([self.known.get(p) or long.get(p, b"") for p in pieces]))
-            else:
-                out.append(b"".join(map(self.known.__getitem__, pieces)))
-        return out
+            commas = np.flatnonzero(ids == self.comma[0])
+            if len(commas) != len(some):
+                raise ValueError("the tokenizer joins words across commas")
+            parts.append(np.delete(ids, commas))
+            sizes += np.diff(commas, prepend=-1) - 1,
+        others = [p for p in pieces if not PLAIN_WORD.match(p)]
+        parts += [self._ids(p) for p in others]
+        sizes.append(np.array([len(x) for x in parts[len(parts) - len(others):]], np.int64))
+        for p in (*words, *others):
+            self.known[p] = len(self.known)
+        self.ids = np.concatenate([self.ids, *parts])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        self.used = np.concatenate([self.used, np.zeros(len(pieces), np.int64)])
+
+    def _look_up(self, pieces: list[str]) -> np.ndarray:
+        """Number of each piece among the known ones."""
+        new = set(pieces).difference(self.known)
+        if len(self.known) + len(new) > KEEP_WORDS or len(self.ids) > KEEP_IDS:
+            self._tidy()
+            new = set(pieces).difference(self.known)
+        if new:
+            self._learn(list(new))
+        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self.used[numbers] += 1
+        return numbers
+
+    def _encoded_whole(self, texts: pa.Array) -> dict[int, np.ndarray]:
+        """Ids of the texts that can't be cut into pieces, by place."""
+        data, ends = column_bytes(texts)
+        marks = np.flatnonzero(self.suspect[data])
+        some = np.unique(np.searchsorted(ends, marks, side="right") - 1)
+        found = zip(some.tolist(), texts.take(pa.array(some)).to_pylist())
+        return {i: self._ids(t) for i, t in found if self.whole.search(t)}
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, each text's followed by ``end_id``, and where each text starts; null counts as empty."""
+        texts = texts.fill_null("")
+        apart = self._encoded_whole(texts)
+        if apart:
+            texts = pc.if_else(pa.array([i in apart for i in range(len(texts))]), "", texts)
+        data, ends = column_bytes(texts)
+        starts = _pieces(data, ends) if len(data) else np.zeros(0, np.int64)
+        if self.folds:
+            solid = ~_is_blank(data)
+            place = np.zeros(len(data) + 1, np.int32)
+            np.cumsum(solid, out=place[1:])
+            data = data[solid]
+            data += ((data >= 65) & (data <= 90)).view(np.uint8) * np.uint8(32)
+            starts, ends = place[starts], place[ends]
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        number = self._look_up(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        first, size = self.ends[number], self.ends[number + 1] - self.ends[number]
+        total = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(first - total[:-1], size) + np.arange(total[-1])]
+        borders = total[np.searchsorted(starts, ends)]
+        if apart:                                  # their places are still empty
+            ids = np.insert(ids, np.repeat(borders[list(apart)], [len(x) for x in apart.values()]), np.concatenate(list(apart.values())))
+            more = np.zeros(len(borders), np.int64)
+            more[np.array(list(apart)) + 1] = [len(x) for x in apart.values()]
+            borders = borders + np.cumsum(more)
+        return np.insert(ids, borders[1:], end_id), borders + np.arange(len(borders))
 
 
 def encoder(path: str) -> Encoder:

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, against plain Python versions of the same rules."""
 
+import functools
 import hashlib
 import os
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from birdlens.llm import exact_dedup, language, mixing, near_dedup, packing, page_text, personal_data, token_files, toxicity
+from birdlens.llm import exact_dedup, language, mixing, near_dedup, packing, page_text, personal_data, token_files, tokenize, toxicity
 from birdlens.llm.shingles import shingle_sets
 
 WORDS = "river stone cloud amber violet north winter lantern meadow copper silent harbour maple orbit".split()
@@ -100,6 +101,20 @@ def test_frequent_passage_links_documents_with_rare_values_of_their_own(spark):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i for i, _ in rows} | {1: 0}
 
 
+def test_unlike_texts_around_a_shared_passage_stay_apart(spark, monkeypatch):
+    passage = prose(30, 60)
+    rows = [(i, f"{prose(5000 + i, 60)} {passage} {prose(9000 + i, 60)}") for i in range(2000)]
+    rows += [(2000, rows[5][1] + " end"), (2001, passage), (2002, passage + " end")]
+    compared = []
+    monkeypatch.setattr(near_dedup, "_frequent_links", lambda frequent, *a, f=near_dedup._frequent_links:
+                        compared.append(frequent.count()) or f(frequent, *a))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("dropped_id", F.lit(1))
+    got = near_dedup.near_duplicates(docs, width=3, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i for i, _ in rows} | {2000: 5, 2002: 2001}
+    assert max(compared) < 100                       # the passage's own list is not gone through
+    assert near_dedup.drop_near_duplicates(docs, width=3, percent=85).count() == 2001
+
+
 def test_mix_meets_targets(spark, docs, no_docs):
     rows = [(i, "w " * (1 + i * 7 % 90), ["a", "b", "c", None][min(3, i % 7)]) for i in range(900)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
@@ -151,12 +166,29 @@ def test_account_number_ends_before_the_next_word(spark):
             for r in got} == {i: [number] for i, number in enumerate(numbers)}
 
 
+@functools.cache
+def whole_tokenizer(file):
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+
+
 def ids_of(file, text, end):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
-    tokenizer.encode_special_tokens = True
+    tokenizer = whole_tokenizer(file)
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_those_of_the_tokenizer(monkeypatch, file):
+    monkeypatch.setattr(tokenize, "KEEP_WORDS", 60)          # the worker has to forget words now and then
+    bits = ["word", "Word", " ", "  ", "\n", "\n\n", "\t", ".", ",", "...", "3.5", "don't", "Été", "÷", "ɐ", "你好", "<|endoftext|>",
+            "<|ENDOFTEXT|>", "a.b", "!", "x,", "\u3000", "'s", "-", "🙂", "\r", "\x85"]
+    rng = np.random.default_rng(4)
+    texts = [None, "", *("".join(rng.choice(bits, rng.integers(0, 25))) for _ in range(3000))]
+    encoder = tokenize.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    for some in (texts[:1], texts[:900], texts[900:], []):
+        ids, borders = encoder.encode(pa.array(some, pa.string()), 1)
+        assert [ids[a:b].tolist() for a, b in zip(borders, borders[1:])] == [ids_of(file, t, 1).tolist() for t in some]
+
+
 def test_token_files_round_trip(spark, docs, no_docs, tmp_dir):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, f"{tmp_dir}/ids", vocabulary, end_id=1)
