@@ -11,7 +11,9 @@ A class or id such as "has-sidebar" can also name what surrounds the article.  A
 element with such a name stays if it holds an article or main element with text,
 or most of the page's points.  Reader comments often outweigh the article, so
 their points do not keep them on a page that has other text; nor do the article
-elements within an article, which are its comments.
+elements within an article, which are its comments.  Forms are judged in the same
+way, since some site frameworks wrap the whole page in one; the labels and
+controls of such a form are left out all the same.
 
 Defined results: a null or empty page, or one without text, gives an empty
 string; unclosed and misplaced tags are read as browsers read them, roughly;
@@ -33,16 +35,17 @@ from birdlens.llm.tokenize import small_batches
 from birdlens.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = frozenset("script style noscript template head nav header footer aside form button select textarea "
-                     "input iframe object svg canvas dialog menu".split())
+LEFT_OUT = frozenset("script style noscript template head nav header footer aside button select textarea "
+                     "label input iframe object svg canvas dialog menu".split())
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
-                   "h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr "
+                   "form h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr "
                    "ul".split())
-PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6 div section article main body".split())
+PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6 div form section article main "
+                       "body".split())
 # a new element of these kinds ends an open one of the kinds named
 ENDS = {**{tag: ("p",) for tag in BLOCKS}, "li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"),
         "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-CLOSED_WITHIN = frozenset("article aside body div footer header html li main nav section table td ul ol".split())
+CLOSED_WITHIN = frozenset("article aside body div footer form header html li main nav section table td ul ol".split())
 SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
     r"subscribe|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|share|sharing|social|comments?|disqus|"
@@ -57,7 +60,7 @@ class Element:
 
     def __init__(self, tag: str, parent: Element | None, side: bool = False, side_name: str = ""):
         self.tag, self.parent, self.side = tag, parent, side
-        self.side_name = side_name           # class, id and role if they sound like a side element
+        self.side_name = side_name           # class, id and role of a form or if they sound like a side element
         self.children: list[Element | str] = []
         self.score = 0.0
 
@@ -75,7 +78,7 @@ class TreeBuilder(HTMLParser):
         named = dict(attrs)
         name = f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}"
         side = tag in LEFT_OUT or "hidden" in named or named.get("aria-hidden") == "true"
-        side_name = name if SIDE_NAME.search(name) else ""
+        side_name = name if tag == "form" or SIDE_NAME.search(name) else ""
         if tag == "header" and self._inside("article"):
             side, side_name = False, ""      # an article's own heading
         child = Element(tag, self.at, side, side_name)
@@ -133,7 +136,7 @@ def _points(text: str, links: int) -> float:
 
 
 def _judge_names(root: Element) -> None:
-    """Leaves out the elements named like side elements, except those that hold the article."""
+    """Leaves out forms and the elements named like side elements, except those that hold the article."""
     nodes = list(_walk(root))
     if not any(node.side_name for node in nodes):
         return
@@ -168,7 +171,7 @@ def _score(root: Element) -> Element:
         if not points:
             continue
         # text straight inside a container counts for that container
-        holder, share = (node if node.tag in ("div", "section", "article", "main", "body") else node.parent), 1.0
+        holder, share = (node if node.tag in ("div", "form", "section", "article", "main", "body") else node.parent), 1.0
         while holder and share > 0.1:
             holder.score += points * share
             holder, share = holder.parent, share / 2

@@ -242,6 +242,16 @@ def test_page_text_within_elements_named_like_side_elements(page):
     assert page_text.main_text(page.format(f"<p>{text}</p>")) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<form id=site><div><label>Find</label><input name=q></div>{}</form>",
+    "<form id=search><label>Find</label><input name=q><p>Search this site</p></form>{}",
+    "<div><form><p>Your name, please</p><input></form></div><div>{}</div>"])
+def test_page_text_leaves_out_forms_but_not_an_article_within_one(page):
+    article = "<article><h1>Flood</h1><p>The river rose, slowly, over two days.</p></article>"
+    assert page_text.main_text(page.format(article)) == "Flood\nThe river rose, slowly, over two days."
+    assert page_text.main_text("<form><label>User</label><input><button>Go</button></form>") == ""
+
+
 def test_page_text_keeps_short_parts_of_a_split_article():
     long = "The river rose in the night, and by morning, as feared, the lower meadow was under water. " * 5
     page = (f"<div><div><h1>Flood</h1></div><div>Intro <i>text</i><div><p>{long}</p><p>{long}</p><p>{long}</p></div>"
