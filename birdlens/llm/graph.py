@@ -9,7 +9,7 @@ from birdlens.llm.common import stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(id, component_id) for every id in ``links`` (a, b); the smallest id names a component.
+    """(id, component_id) for every id in ``links`` (a, b), of any type with an order; the smallest id names a component.
 
     Each round every id takes the smallest label among its neighbours and then its
     label's label, which halves long chains; it ends when no label changes.

@@ -22,3 +22,21 @@ def test_links_equal_brute_force(spark):
     assert [got[i] for i in range(70)] == [(int(linked[i].sum()) - 1, int(near[i])) for i in range(70)]
     assert all(got[i] == (0, i) for i in range(100, 106))
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_rows_that_share_an_id_are_vectors_of_their_own(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.01], 0), (2, [1.0, 0.02], 0), (2, [0.0, 1.0], 0), (3, [0.01, 1.0], 0),
+            (4, [1.0, 0.0], 1)]
+    got = vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 1), (1, 2, 1), (2, 1, 2), (2, 2, 1), (3, 1, 2), (4, 0, 4)]
+
+
+def test_large_groups_of_near_vectors_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    rng = np.random.default_rng(3)
+    points = np.concatenate([[1, 0, 0, 0] + 0.01 * rng.standard_normal((150, 4)), rng.standard_normal((50, 4)) * [0, 1, 1, 1]])
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    got = vectors.similar_vectors(spark.createDataFrame(
+        [(i, x.tolist(), "a") for i, x in enumerate(points)], "vec_id long, embedding array<double>, label string"))
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert {r["vec_id"]: r["n_links"] for r in got.collect()} == dict(enumerate(links.tolist()))
