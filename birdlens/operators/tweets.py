@@ -18,18 +18,18 @@ RECORD_ORDER = ["timestamp", "partition", "offset"]
 LINE_ORDER = ["path", "line_no"]
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give the CPU-heavy parse at least one task per core.
 
     A batch input read as fewer partitions than the session has cores (a
     single large file with one row group, a small micro-batch) is spread
     round-robin first; inputs of many files or topic partitions already have
     more partitions than cores and are left alone, so no shuffle is added
-    at scale.  For plain table scans only: counting the partitions of a longer
-    plan would run parts of it.
+    at scale.  If ``df`` is not a plain table scan, pass the one it comes from as
+    ``scan``: counting the partitions of a longer plan would run parts of it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (df if scan is None else scan).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from birdlens.operators import metrics as M
 from birdlens.operators.tweets import lines_to_tweets
-from birdlens.sources.lines import read_lines
+from birdlens.sources.lines import number_lines, read_lines
 from birdlens.sources.store import create_store, read_changes, read_copies, read_patch_log, scan_tweets
 from birdlens.streaming import ingest as I
 from birdlens.streaming.enrich import start_sentiment_stream
@@ -116,6 +116,30 @@ def test_stream_equals_batch(spark, tmp_dir):
     assert bag(streamed.collect()) == bag(batch.collect())
 
 
+def test_lines_keep_their_numbers_in_files_read_in_splits(spark, tmp_dir):
+    # made-up lines: a byte-order mark, carriage returns, empty lines, no line feed at the end
+    files = {"a": "\ufeff" + "".join(f"line {i} é\r\n" if i % 3 else "\n" for i in range(500)) + "end",
+             "b": "".join(f"{i}\n" for i in range(300)), "c": "\ufeffone\n", "d": "x", "e": ""}
+    for name, text in files.items():
+        with open(f"{tmp_dir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    want = {(name, i + 1, line) for name, text in files.items() if text
+            for i, line in enumerate(text.removesuffix("\n").split("\n"))}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = read_lines(spark, tmp_dir)
+        assert {(r["path"][-1], r["line_no"], r["value"]) for r in got.collect()} == want
+        seen = []
+        read_lines(spark, tmp_dir, stream=True).writeStream.foreachBatch(
+            lambda batch, _: seen.extend([batch.rdd.getNumPartitions(), *number_lines(batch).collect()])
+        ).trigger(**NOW).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert seen[0] > 10
+    assert {(r["path"][-1], r["line_no"], r["value"]) for r in seen[1:]} == want
+
+
 def test_enrichment_labels_every_tweet(spark, tmp_dir):
     src, work = f"{tmp_dir}/in", f"{tmp_dir}/w"
     write_file(src, "a.jsonl", GOLDEN_LINES)
