@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from birdlens.functions.parse import valid_tweets
 from birdlens.operators.dedupe import order_rank
-from birdlens.operators.summaries import map_tiles, trending_hashtags
+from birdlens.operators.summaries import map_tiles, related_hashtags, trending_hashtags
 from birdlens.operators.tweets import LINE_ORDER, RECORD_ORDER, parse_lines, parse_records, spread
 from birdlens.plans.ingest import FIELDS_SQL, LINE_CHECKS_SQL, RECORD_CHECKS_SQL, TOPIC_TWEETS_SQL, records
 from birdlens.plans.store_metrics import CURRENT_STORE_SQL, current_store, store_and_patches
@@ -22,6 +22,12 @@ def daily_hashtags(spark: SparkSession, base: str) -> DataFrame:
     return trending_hashtags(store_and_patches(spark, base)[0])
 
 
+def hashtag_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """For each hashtag the ten that are most often used with it, as further keywords to try."""
+    # Patches don't change hashtags, so the stored tweets suffice.
+    return related_hashtags(store_and_patches(spark, base)[0])
+
+
 def tile_counts(spark: SparkSession, base: str) -> DataFrame:
     """Geotagged tweets per map tile at every zoom level."""
     # Patches don't move tweets, and tweets known only to a patch have no place.
@@ -90,6 +96,18 @@ SELECT time, country, hashtag, count, rank() OVER (PARTITION BY time, country OR
 FROM counted QUALIFY rank <= 10
 """
 
+RELATED_HASHTAGS_SQL = """
+WITH tweets AS (SELECT row_number() OVER () AS tweet, hashTags FROM tweet_store),
+used AS (SELECT DISTINCT tweet, lower(tag) AS tag FROM (SELECT tweet, unnest(hashTags) AS tag FROM tweets)
+         WHERE tag IS NOT NULL),
+counts AS (SELECT tag, count(*) AS n FROM used GROUP BY tag),
+pairs AS (SELECT a.tag AS hashtag, b.tag AS related, count(*) AS tweets
+          FROM used a JOIN used b ON a.tweet = b.tweet AND a.tag <> b.tag GROUP BY ALL)
+SELECT hashtag, related, tweets, tweets / (x.n + y.n - tweets) AS similarity,
+       rank() OVER (PARTITION BY hashtag ORDER BY tweets / (x.n + y.n - tweets) DESC) AS rank
+FROM pairs JOIN counts x ON x.tag = hashtag JOIN counts y ON y.tag = related QUALIFY rank <= 10
+"""
+
 MAP_TILES_SQL = """
 SELECT zoom, CAST(floor(pow(2, zoom) * (longitude + 180) / 360) AS INTEGER) AS x,
        CAST(floor(pow(2, zoom) * (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2)
@@ -112,11 +130,13 @@ ON c._id = r._id
 _CHANGED = ", ".join(
     f"CASE WHEN d.{c} IS DISTINCT FROM {f'timezone($$UTC$$, s.{c})' if c == 'createdAtUTC' else f's.{c}'} "
     f"THEN '{c}' END" for c in sorted(TWEET_COLUMNS[1:], key=str.lower))
-DELIVERY_AUDIT_SQL = f"""
+DELIVERED_SQL = f"""
 WITH topic AS ({TOPIC_TWEETS_SQL}),
 files AS (SELECT {FIELDS_SQL} FROM ({LINE_CHECKS_SQL}) v WHERE reason IS NULL
           QUALIFY row_number() OVER (PARTITION BY json_extract_string(s, '$.id_str') ORDER BY path, line_no) = 1),
 delivered AS (SELECT * FROM topic UNION ALL SELECT * FROM files WHERE _id NOT IN (SELECT _id FROM topic))
+"""
+DELIVERY_AUDIT_SQL = f"""{DELIVERED_SQL}
 SELECT coalesce(d._id, s._id) AS _id, coalesce(d._id, s._id) IN (SELECT _id FROM files) AS in_files,
        coalesce(d._id, s._id) IN (SELECT _id FROM topic) AS in_topic, s._id IS NOT NULL AS in_store,
        CASE WHEN d._id IS NOT NULL AND s._id IS NOT NULL
@@ -126,6 +146,7 @@ FROM delivered d FULL OUTER JOIN tweet_store s ON d._id = s._id
 
 SQL = {
     "trending_hashtags": TRENDING_HASHTAGS_SQL,
+    "related_hashtags": RELATED_HASHTAGS_SQL,
     "map_tiles": MAP_TILES_SQL,
     "refresh_retweet_counts": REFRESHED_COUNTS_SQL,
     "delivery_audit": DELIVERY_AUDIT_SQL,

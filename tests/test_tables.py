@@ -30,6 +30,7 @@ JOBS = {
     "record_key_audit": I.record_key_audit, "dedupe_report": I.dedupe_report,
     "parse_lines": I.parse_lines, "publish_lines": I.publish_lines,
     "trending_hashtags": REPORTS.daily_hashtags, "map_tiles": REPORTS.tile_counts,
+    "related_hashtags": REPORTS.hashtag_suggestions,
     "refresh_retweet_counts": REPORTS.refresh_retweet_counts, "delivery_audit": REPORTS.delivery_audit,
 }
 SQL = {**S.SQL, **I.SQL, **REPORTS.SQL}
