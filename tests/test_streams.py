@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from birdlens.operators import metrics as M
-from birdlens.operators.tweets import lines_to_tweets
+from birdlens.operators.tweets import lines_to_tweets, rejects
 from birdlens.sources.lines import number_lines, read_lines
 from birdlens.sources.store import create_store, read_changes, read_copies, read_patch_log, scan_tweets
 from birdlens.streaming import ingest as I
@@ -107,6 +107,24 @@ def test_rejects_and_fail_mode(spark, tmp_dir):
                                     on_error="fail", trigger=NOW))
 
 
+def test_a_batch_holds_the_text_of_rejects_only(spark, tmp_dir, monkeypatch):
+    held = []
+
+    def seen(parsed, ids):
+        held.extend(parsed.select("reason", "value").collect())
+        return rejects(parsed, ids)
+
+    monkeypatch.setattr(I, "rejects", seen)
+    # a made-up broken message among whole ones
+    rows = [(0, i, None, v.encode()) for i, v in enumerate([*GOLDEN_LINES[:2], "{bad"])]
+    batch = spark.createDataFrame(rows, "partition int, offset long, key binary, value binary")
+    batch = batch.withColumn("timestamp", F.timestamp_seconds(F.lit(0)))
+    I.IngestBatch(f"{tmp_dir}/store", I.RECORDS, rejects_path=f"{tmp_dir}/rejects")(batch, 0)
+    assert sorted(map(tuple, held), key=str) == [("not_json", "{bad"), (None, None), (None, None)]
+    assert [r["value"] for r in spark.read.parquet(f"{tmp_dir}/rejects").collect()] == ["{bad"]
+    assert scan_tweets(spark, f"{tmp_dir}/store").count() == 2
+
+
 def test_stream_equals_batch(spark, tmp_dir):
     src = f"{tmp_dir}/in"
     write_file(src, "a.jsonl", GOLDEN_LINES)
