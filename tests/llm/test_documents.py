@@ -189,6 +189,14 @@ def test_ids_equal_those_of_the_tokenizer(monkeypatch, file):
         assert [ids[a:b].tolist() for a, b in zip(borders, borders[1:])] == [ids_of(file, t, 1).tolist() for t in some]
 
 
+def test_a_worker_keeps_only_words_that_come_again():
+    encoder = tokenize.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text, kept in (("one two", set()), ("three two", {" two"}), ("four two", {" two"})):
+        ids, _ = encoder.encode(pa.array([text]), 2)
+        assert ids.tolist() == ids_of("byte_bpe_50k.json", text, 2).tolist()
+        assert set(encoder.known) == kept and len(encoder.ends) == len(kept) + 1
+
+
 def test_token_files_round_trip(spark, docs, no_docs, tmp_dir):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, f"{tmp_dir}/ids", vocabulary, end_id=1)
