@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from birdlens.llm.common import shuffle_partitions, stored
-from birdlens.llm.tokenize import BATCH_BYTES, encoder, small_batches, tokenizer_file
+from birdlens.llm.tokenize import BATCH_BYTES, encoder, sent_in_small_batches, small_batches, tokenizer_file
 from birdlens.session import new_work_dir
 from birdlens.sources.tables import read_table
 
@@ -41,11 +41,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
             lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids.view("<i4")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
 
-    (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-     .repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, "doc_id long, ids array<int>")
-     .write.option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id")
-     .option("orc.stripe.size", STRIPE_BYTES).orc(path))
+    rows = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+            .repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id")
+            .mapInArrow(encode, "doc_id long, ids array<int>"))
+    with sent_in_small_batches(docs.sparkSession):
+        (rows.write.option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id")
+         .option("orc.stripe.size", STRIPE_BYTES).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

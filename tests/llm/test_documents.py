@@ -189,6 +189,24 @@ def test_ids_equal_those_of_the_tokenizer(monkeypatch, file):
         assert [ids[a:b].tolist() for a, b in zip(borders, borders[1:])] == [ids_of(file, t, 1).tolist() for t in some]
 
 
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_punctuation_after_a_word_is_a_piece_of_its_own(file):
+    encoder = tokenize.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    text = "(été!) cité: word... word?! SEVGİ SEVGİ! it's dogs' x×, end;"   # made up
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]), 2)[0].tolist() == ids_of(file, text, 2).tolist()
+    known = {p.strip().lower() for p in encoder.known}
+    assert {"cité", "word", "end", "?!", "...", ":", ";"} <= known and not {"cité:", "word?!", "end;"} & known
+
+
+def test_a_full_worker_keeps_the_words_used_most(monkeypatch):
+    monkeypatch.setattr(tokenize, "KEEP_WORDS", 4)
+    encoder = tokenize.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("the a b c d", "the a b c d", "the", "the", "the a b c d", "the new"):
+        assert encoder.encode(pa.array([text]), 2)[0].tolist() == ids_of("byte_bpe_50k.json", text, 2).tolist()
+    assert "the" in encoder.known and len(encoder.known) <= 4
+
+
 def test_a_worker_keeps_only_words_that_come_again():
     encoder = tokenize.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for text, kept in (("one two", set()), ("three two", {" two"}), ("four two", {" two"})):
