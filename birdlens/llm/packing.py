@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birdlens.llm.common import stored
-from birdlens.llm.tokenize import BATCH_BYTES, encoder, small_batches, tokenizer_file
+from birdlens.llm.tokenize import BATCH_BYTES, encoder, sent_in_small_batches, small_batches, tokenizer_file
 from birdlens.sources.tables import read_table
 
 GROUP = 50_000  # short pieces that one task packs together
@@ -116,7 +116,8 @@ def best_two_fit(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 
 def pack_pieces(pieces: DataFrame, length: int, group: int = GROUP) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; needs columns id, piece, start, length."""
-    pieces = stored(pieces, "pack-pieces")
+    with sent_in_small_batches(pieces.sparkSession):
+        pieces = stored(pieces, "pack-pieces")
     groups = max(1, pieces.filter(F.col("length") < length).count() // group)
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
