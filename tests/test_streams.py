@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from birdlens.operators import metrics as M
-from birdlens.operators.tweets import lines_to_tweets, rejects
+from birdlens.operators.tweets import PARTS, lines_to_tweets, rejects, spread
 from birdlens.sources.lines import number_lines, read_lines
 from birdlens.sources.store import create_store, read_changes, read_copies, read_patch_log, scan_tweets
 from birdlens.streaming import ingest as I
@@ -107,6 +107,13 @@ def test_rejects_and_fail_mode(spark, tmp_dir):
                                     on_error="fail", trigger=NOW))
 
 
+def test_tasks_of_a_spread_input_grow_in_number_with_it(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts in range(1, cores):
+        assert spread(spark.range(0, 100, 1, parts)).rdd.getNumPartitions() == max(cores, PARTS * parts)
+    assert spread(spark.range(0, 100, 1, cores)).rdd.getNumPartitions() == cores
+
+
 def test_a_batch_holds_the_text_of_rejects_only(spark, tmp_dir, monkeypatch):
     held = []
 
