@@ -114,6 +114,25 @@ def test_tasks_of_a_spread_input_grow_in_number_with_it(spark):
     assert spread(spark.range(0, 100, 1, cores)).rdd.getNumPartitions() == cores
 
 
+def test_messages_of_one_partition_are_parsed_in_many_tasks(spark, tmp_dir, monkeypatch):
+    held = []
+
+    def seen(parsed, ids):
+        held.extend(r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect())
+        return rejects(parsed, ids)
+
+    monkeypatch.setattr(I, "rejects", seen)
+    cores = spark.sparkContext.defaultParallelism
+    # made-up broken messages, all in one of as many partitions as there are cores
+    batch = spark.range(1000).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("binary").alias("key"),
+        F.lit(b"{bad").alias("value"), F.timestamp_seconds(F.lit(0)).alias("timestamp")).repartition(cores, "partition")
+    assert batch.rdd.getNumPartitions() == cores
+    I.IngestBatch(f"{tmp_dir}/store", I.RECORDS, rejects_path=f"{tmp_dir}/rejects")(batch, 0)
+    assert sum(held) == 1000 and max(held) < 200
+    assert spark.read.parquet(f"{tmp_dir}/rejects").count() == 1000
+
+
 def test_a_batch_holds_the_text_of_rejects_only(spark, tmp_dir, monkeypatch):
     held = []
 
